@@ -210,10 +210,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
         elif hi[c] == lo[c]:
             b = F.when(x.isNotNull(), F.lit(1))
         else:
-            b = F.least(
+            # least() skips nulls, so the null guard must come first
+            b = F.when(x.isNotNull(), F.least(
                 F.lit(bins),
                 F.lit(1) + F.floor(F.lit(float(bins)) * (x - F.lit(lo[c])) / F.lit(hi[c] - lo[c])).cast("int"),
-            )
+            ))
         bin_cols.append(b.cast("int").alias(c))
     counts = (
         df.select(*bin_cols)

@@ -16,6 +16,7 @@ from meridian.operators.metrics import metrics_long, regression_metrics
 from meridian.operators.models import linear_regressor, score_regressor, tree_regressor
 from meridian.operators.quantiles import approx_quantiles, exact_quantiles
 from meridian.operators.relational import materialize_small
+from meridian.plans import reference_sql as _ref
 from meridian.operators.split import bucketize, equal_width_edges, stratified_split
 from meridian.sources.tables import read_table
 
@@ -204,3 +205,46 @@ def gem_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) ->
         return materialize_small(reports[0].unionByName(reports[1]))
     finally:
         prepared.unpersist()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+GEM_COLUMNS = ["gem_id", "carat", "cut", "color", "clarity", "depth", "table_pct", "price", "x", "y", "z"]
+
+GEM_NULL_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {GEMS}" for c in GEM_COLUMNS
+)
+
+GEM_DISTINCT_VALUES_SQL = " UNION ".join(f"SELECT '{c}' AS \"column\", {c} AS value FROM {GEMS}" for c in CATEGORICAL)
+
+GEM_COLUMN_RANGE_SQL = f"SELECT min(price) AS min_price, max(price) AS max_price FROM {GEMS}"
+
+GEM_QUANTILES_SQL = _ref.quantiles(GEMS, NUMERIC)
+
+GEM_OUTLIER_ROWS_SQL = f"""
+SELECT * FROM {GEMS} WHERE carat < {_ref.fence_value(GEMS, ["carat"], "carat", "lower_fence")}
+                        OR carat > {_ref.fence_value(GEMS, ["carat"], "carat", "upper_fence")}"""
+
+GEM_MEDIAN_IMPUTATION_SQL = "SELECT " + _ref.select_all(
+    GEM_COLUMNS, {"depth": f"coalesce(depth, {_ref.fence_value(GEMS, ['depth'], 'depth', 'median')})"}
+) + f" FROM {GEMS}"
+
+_REPLACED = ["x", "y", "z", "table_pct"]
+GEM_OUTLIER_MEDIAN_REPLACEMENT_SQL = "SELECT " + _ref.select_all(
+    GEM_COLUMNS,
+    {
+        c: f"""CASE WHEN {c} < {_ref.fence_value(GEMS, _REPLACED, c, 'lower_fence')}
+                      OR {c} > {_ref.fence_value(GEMS, _REPLACED, c, 'upper_fence')}
+                    THEN {_ref.fence_value(GEMS, _REPLACED, c, 'median')} ELSE {c} END"""
+        for c in _REPLACED
+    },
+) + f" FROM {GEMS}"
+
+GEM_OUTLIER_CAPPING_SQL = _ref.capped(GEMS, GEM_COLUMNS, ["carat", "depth"])
+
+GEM_CATEGORY_DISTRIBUTION_SQL = f"""
+SELECT cut, count(*) * 100.0 / (SELECT count(*) FROM {GEMS}) AS pct FROM {GEMS}
+GROUP BY cut ORDER BY pct DESC, cut"""
+
+GEM_PRICE_BINS_SQL = f"""
+SELECT gem_id, price, CAST(least(9, floor(price / 1900)) AS INT) AS price_bin FROM {GEMS}"""

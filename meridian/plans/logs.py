@@ -63,3 +63,24 @@ def top_ips_in_period(spark: SparkSession, data_dir: str, period: str = "9-17",
     """The k busiest addresses over a half-open range of hours of day."""
     parse_period(period)
     return top_ips_in_period_of(parse_access_log(spark, data_dir), period, k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+PARSE_ACCESS_LOG_SQL = r"""
+SELECT regexp_extract(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}', 1) AS ip,
+       regexp_extract(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}', 2) AS hour
+FROM access_log WHERE regexp_matches(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}')"""
+
+HOURLY_IP_COUNTS_SQL = f"""
+SELECT hour, ip, COUNT(*) AS count FROM ({PARSE_ACCESS_LOG_SQL}) GROUP BY hour, ip"""
+
+TOP_IPS_PER_HOUR_SQL = f"""
+SELECT hour, ip, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY count DESC, ip) AS r FROM ({HOURLY_IP_COUNTS_SQL}))
+WHERE r <= 5"""
+
+TOP_IPS_IN_PERIOD_SQL = f"""
+SELECT '9-17' AS time_period, ip FROM (
+  SELECT ip, COUNT(*) AS n FROM ({PARSE_ACCESS_LOG_SQL})
+  WHERE CAST(hour AS INT) >= 9 AND CAST(hour AS INT) < 17 GROUP BY ip ORDER BY n DESC, ip LIMIT 5)"""

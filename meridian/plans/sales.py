@@ -303,3 +303,116 @@ def run_six_hour_feature_export(spark: SparkSession, src: str, out: str, seed: i
 def six_hour_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour feature rows split 75/25, written to a fresh work folder and read back."""
     return run_six_hour_feature_export(spark, data_dir, work_folder(spark, "six-hour-feature-export"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states what one job returns over the raw tables; the tests run them in DuckDB and
+# compare with the Spark jobs.
+
+# The export with its text time parsed: valid M/d/yy H:mm text gives a zone-less timestamp.
+PARSED_SALES_SQL = r"""parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(txn_time, '\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}')
+          AND TRY_CAST(split_part(split_part(txn_time, ' ', 2), ':', 1) AS INT) <= 23
+          AND TRY_CAST(split_part(split_part(txn_time, ' ', 2), ':', 2) AS INT) <= 59
+    THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+          2000 + TRY_CAST(split_part(split_part(txn_time, ' ', 1), '/', 3) AS INT),
+          TRY_CAST(split_part(txn_time, '/', 1) AS INT),
+          TRY_CAST(split_part(txn_time, '/', 2) AS INT),
+          TRY_CAST(split_part(split_part(txn_time, ' ', 2), ':', 1) AS INT),
+          TRY_CAST(split_part(split_part(txn_time, ' ', 2), ':', 2) AS INT)) AS TIMESTAMP) END AS ts
+  FROM online_transactions)"""
+
+REVENUE_BY_LOCATION_SQL = """
+SELECT customer_location, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+FROM online_transactions GROUP BY customer_location"""
+
+MONTHLY_SPENDING_SQL = f"""
+WITH {PARSED_SALES_SQL}
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS monthly_spending
+FROM parsed GROUP BY 1, 2"""
+
+TOP_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_transaction_value
+FROM online_transactions GROUP BY customer_id
+ORDER BY total_transaction_value DESC NULLS LAST, customer_id LIMIT 10"""
+
+TOP_LOCATIONS_BY_REVENUE_SQL = """
+SELECT customer_location, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+FROM online_transactions GROUP BY customer_location
+ORDER BY total_revenue DESC NULLS LAST, customer_location ASC NULLS LAST LIMIT 5"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+WITH {PARSED_SALES_SQL},
+m AS (SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
+             SUM(CAST(total_amount AS DECIMAL(18,2))) AS rev FROM parsed GROUP BY 1, 2),
+d AS (SELECT year, month, rev, LAG(rev) OVER (ORDER BY year, month) AS prev FROM m WHERE year IS NOT NULL)
+SELECT year, month, CAST(rev AS DOUBLE) AS monthly_revenue, CAST(prev AS DOUBLE) AS previous_month_revenue,
+       CAST(CASE WHEN prev <> 0 THEN round((rev - prev) * 100 / prev, 2) END AS DOUBLE) AS revenue_growth_percentage
+FROM d
+UNION ALL
+SELECT year, month, CAST(rev AS DOUBLE), NULL, NULL FROM m WHERE year IS NULL
+ORDER BY year NULLS FIRST, month NULLS FIRST"""
+
+POPULAR_CATEGORIES_SQL = """
+SELECT product_category, COUNT(*) AS total_sales FROM online_transactions GROUP BY product_category
+ORDER BY total_sales DESC, product_category ASC NULLS LAST LIMIT 5"""
+
+PAYMENT_METHOD_USAGE_SQL = """
+SELECT payment_method, COUNT(*) AS total_transactions,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+FROM online_transactions GROUP BY payment_method
+ORDER BY total_revenue DESC NULLS LAST, payment_method ASC NULLS LAST"""
+
+TRANSACTION_PREVIEW_SQL = """
+SELECT * FROM online_transactions ORDER BY transaction_id LIMIT 5"""
+
+PARSE_TRANSACTION_TIMES_SQL = f"""
+WITH {PARSED_SALES_SQL}
+SELECT transaction_id, txn_time, CAST(ts AS DATE) AS transaction_date, CAST(year(ts) AS INT) AS year,
+       CAST(month(ts) AS INT) AS month, CAST(hour(ts) AS INT) AS hour,
+       CAST(floor(hour(ts) / 6) AS BIGINT) AS six_hour_batch
+FROM parsed"""
+
+SIX_HOUR_FEATURES_SQL = f"""
+WITH {PARSED_SALES_SQL}
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
+       CAST(floor(hour(ts) / 6) AS BIGINT) AS six_hour_batch, customer_location,
+       avg(customer_age) AS avg_customer_age,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+       count(*) FILTER (WHERE customer_gender = 'Male') AS male_count,
+       count(*) FILTER (WHERE customer_gender = 'Female') AS female_count,
+       count(*) FILTER (WHERE product_category = 'Beauty & Personal Care') AS beauty_care_count,
+       count(*) FILTER (WHERE product_category = 'Books') AS books_count,
+       count(*) FILTER (WHERE product_category = 'Clothing') AS clothing_count,
+       count(*) FILTER (WHERE product_category = 'Electronics') AS electronics_count,
+       count(*) FILTER (WHERE product_category = 'Home & Kitchen') AS home_kitchen_count,
+       count(*) FILTER (WHERE product_category = 'Sports & Outdoors') AS sports_outdoors_count
+FROM parsed GROUP BY 1, 2, 3, 4"""
+
+SALES_REPORT_EXPORT_SQL = f"""
+SELECT 'revenue_by_location' AS report, customer_location, CAST(NULL AS INT) AS year, CAST(NULL AS INT) AS month,
+       CAST(NULL AS BIGINT) AS customer_id, total_revenue AS amount FROM ({REVENUE_BY_LOCATION_SQL})
+UNION ALL
+SELECT 'monthly_spending', NULL, year, month, NULL, monthly_spending FROM ({MONTHLY_SPENDING_SQL})
+UNION ALL
+SELECT 'top_10_customers', NULL, NULL, NULL, customer_id, total_transaction_value FROM ({TOP_CUSTOMERS_SQL})"""
+
+SALES_SQL_REPORTS_SQL = f"""
+SELECT 'top_locations_by_revenue' AS report, customer_location AS label, CAST(NULL AS INT) AS year,
+       CAST(NULL AS INT) AS month, CAST(NULL AS BIGINT) AS n, total_revenue AS amount,
+       CAST(NULL AS DOUBLE) AS previous_amount, CAST(NULL AS DOUBLE) AS growth_pct
+FROM ({TOP_LOCATIONS_BY_REVENUE_SQL})
+UNION ALL
+SELECT 'month_over_month_growth', NULL, year, month, NULL, monthly_revenue, previous_month_revenue,
+       revenue_growth_percentage FROM ({MONTH_OVER_MONTH_GROWTH_SQL})
+UNION ALL
+SELECT 'popular_categories', product_category, NULL, NULL, total_sales, NULL, NULL, NULL
+FROM ({POPULAR_CATEGORIES_SQL})
+UNION ALL
+SELECT 'top_spenders', CAST(customer_id AS VARCHAR), NULL, NULL, NULL, total_transaction_value, NULL, NULL
+FROM ({TOP_CUSTOMERS_SQL.replace("LIMIT 10", "LIMIT 5")})
+UNION ALL
+SELECT 'payment_method_usage', payment_method, NULL, NULL, total_transactions, total_revenue, NULL, NULL
+FROM ({PAYMENT_METHOD_USAGE_SQL})"""

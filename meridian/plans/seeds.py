@@ -17,7 +17,8 @@ from meridian.operators.metrics import classification_metrics, metrics_long, roc
 from meridian.operators.models import logistic_classifier, score_classifier, tree_classifier
 from meridian.operators.quantiles import iqr_fences
 from meridian.operators.relational import materialize_small, rename_columns
-from meridian.operators.split import split_audit, stratified_split
+from meridian.operators.split import stratified_split
+from meridian.plans import reference_sql as _ref
 from meridian.sources.tables import read_table
 
 SEEDS = "seed_samples"
@@ -183,3 +184,64 @@ def seed_quality_classification(spark: SparkSession, data_dir: str, seed: int =
     finally:
         prepared.unpersist()
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+SEED_COLUMNS = ["sample_id", *MEASUREMENTS, "class"]
+_LABELLED = f"SELECT *, CASE WHEN class = '{POSITIVE_CLASS}' THEN 1.0 ELSE 0.0 END AS label FROM {SEEDS}"
+
+SEED_COLUMN_RENAME_SQL = "SELECT " + ", ".join(
+    f"{_ref.quote(c)} AS {_ref.quote(ANALYSIS_NAMES.get(c, c))}" for c in SEED_COLUMNS
+) + f" FROM {SEEDS}"
+
+SEED_TABLE_OVERVIEW_SQL = f"""
+SELECT CAST(ordinal_position AS INT) AS column_position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS column_type,
+       (SELECT count(*) FROM {SEEDS}) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{SEEDS}') AS INT) AS column_count
+FROM information_schema.columns WHERE table_name = '{SEEDS}'"""
+
+SEED_SUMMARY_STATS_SQL = f"""
+WITH s AS (SELECT "column", avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+                  max(value) AS max, var_pop(value) AS var
+           FROM ({_ref.long_values(SEEDS, MEASUREMENTS)}) GROUP BY "column")
+SELECT "column", statistic, CAST(value AS DOUBLE) AS value
+FROM s UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, stddev, min, max, var))"""
+
+SEED_OUTLIER_PERCENTAGE_SQL = _ref.outlier_share(SEEDS, MEASUREMENTS)
+
+SEED_CLASS_DISTRIBUTION_SQL = f"""
+SELECT class, count(*) * 100.0 / (SELECT count(*) FROM {SEEDS}) AS pct FROM {SEEDS}
+GROUP BY class ORDER BY pct DESC, class"""
+
+SEED_CORRELATION_MATRIX_SQL = _ref.correlations(_LABELLED, [*MEASUREMENTS, "label"])
+
+SEED_CORRELATED_PAIRS_SQL = f"""
+SELECT * FROM ({_ref.correlations(SEEDS, MEASUREMENTS)}) WHERE col_a < col_b AND abs(corr) >= 0.9"""
+
+SEED_HISTOGRAMS_SQL = f"""
+WITH u AS ({_ref.long_values(SEEDS, MEASUREMENTS)}),
+r AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM u GROUP BY "column"),
+b AS (SELECT u."column", lo, hi,
+             CASE WHEN hi = lo THEN 1 ELSE least(50, 1 + CAST(floor(50 * (value - lo) / (hi - lo)) AS INT)) END AS bin
+      FROM u JOIN r ON u."column" = r."column")
+SELECT "column", CAST(bin AS INT) AS bin, lo + (bin - 1) * ((hi - lo) / 50) AS lower,
+       lo + bin * ((hi - lo) / 50) AS upper, count(*) AS count
+FROM b GROUP BY "column", bin, lo, hi"""
+
+SEED_BOX_STATS_SQL = f"""
+SELECT f."column", q1, median, q3,
+       min(value) FILTER (WHERE value >= lower_fence) AS whisker_low,
+       max(value) FILTER (WHERE value <= upper_fence) AS whisker_high,
+       count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) * 100.0
+         / (SELECT count(*) FROM {SEEDS}) AS outlier_pct
+FROM ({_ref.fences(SEEDS, MEASUREMENTS)}) f JOIN ({_ref.long_values(SEEDS, MEASUREMENTS)}) u ON f."column" = u."column"
+GROUP BY f."column", q1, median, q3, lower_fence, upper_fence"""
+
+SEED_OUTLIER_CAPPING_SQL = _ref.capped(SEEDS, SEED_COLUMNS, MEASUREMENTS)
+
+SEED_FEATURE_VECTORS_SQL = f"""
+SELECT sample_id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in MODEL_FEATURES)}] AS features,
+       CASE WHEN class = '{POSITIVE_CLASS}' THEN 1.0 ELSE 0.0 END AS label FROM {SEEDS}"""

@@ -107,3 +107,31 @@ def run_sort(spark: SparkSession, inputs, out: str) -> None:
     read in part-number order)."""
     stripped = text_scan(spark, inputs).select(strip_text(F.col("line")).alias("line"))
     text_sink(stripped.orderBy("line"), out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# The whitespace class of meridian.functions.text in RE2 syntax.
+_WS_RE2 = r"\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+WORD_COUNT_NORMALIZED_SQL = f"""
+SELECT word, COUNT(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(regexp_replace(line, '[^A-Za-z{_WS_RE2}]', '', 'g')),
+                                   '[^{_WS_RE2}]+')) AS word
+  FROM corpus_lines) GROUP BY word"""
+
+WORD_COUNT_RAW_SQL = f"""
+SELECT word, COUNT(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(line, '[^{_WS_RE2}]+')) AS word FROM corpus_lines) GROUP BY word"""
+
+TOP_WORDS_SQL = f"""
+SELECT word, count FROM ({WORD_COUNT_NORMALIZED_SQL}) ORDER BY count DESC, word LIMIT 5"""
+
+STRIPPED_LINES_SQL = f"""
+SELECT regexp_replace(line, '^[{_WS_RE2}]+|[{_WS_RE2}]+$', '', 'g') AS line FROM corpus_lines"""
+
+GREP_LINES_SQL = f"""
+SELECT line FROM ({STRIPPED_LINES_SQL}) WHERE regexp_matches(line, 'Hadoop')"""
+
+SORT_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line) AS BIGINT) AS position, line FROM ({STRIPPED_LINES_SQL})"""

@@ -18,20 +18,30 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", "line")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+# Marker written for null values, so that a null and an empty string stay different in CSV files.
+CSV_NULL = "\\N"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             null_value: str = CSV_NULL) -> DataFrame:
     """CSV with a header line; an explicit schema avoids the extra inference pass over the data."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("nullValue", null_value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def _csv_writer(df: DataFrame, mode: str, null_value: str):
+    return (df.write.mode(mode).option("header", True).option("nullValue", null_value)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str = CSV_NULL) -> None:
     """Write a CSV folder with a header line; by default an existing folder is an error.
 
-    Leading and trailing spaces of values are kept (Spark trims them on write by default).
+    Leading and trailing spaces of values are kept (Spark trims them on write by default), and nulls
+    are written as ``\\N`` so they read back as null while empty strings read back as empty.
     """
-    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    _csv_writer(df, mode, null_value).csv(path)
 
 
 def text_sink(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
@@ -61,9 +71,7 @@ def partitioned_sink(df: DataFrame, path: str, by: str, n: int = 5, order: Seque
     """Write ``n`` output partitions hashed on ``by`` so each key's rows stay in one partition,
     sorted inside each partition by ``by`` then ``order``."""
     out = df.repartition(n, F.col(by)).sortWithinPartitions(by, *order)
-    writer = out.write.mode(mode)
     if fmt == "csv":
-        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+        _csv_writer(out, mode, CSV_NULL).csv(path)
     else:
-        writer.format(fmt).save(path)
+        out.write.mode(mode).format(fmt).save(path)

@@ -18,7 +18,7 @@ RATING_FIELDS = ("user_id", "movie_id", "rating", "timestamp", "age_group", "dev
 
 # A dotted quad followed, anywhere later, by the first yyyy:HH:mm time; group 1 is the address
 # and group 2 the hour.
-ACCESS_LOG_PATTERN = r"(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}"
+ACCESS_LOG_PATTERN = r"(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}"
 
 
 def drop_header_lines(lines: DataFrame, markers: Sequence[str] = HEADER_MARKERS, col: str = "line") -> DataFrame:
