@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 # The whitespace characters listed above, as the body of a Java regular-expression class.
 WHITESPACE_CHARS = r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WHITESPACE = f"[{WHITESPACE_CHARS}]"
+# The same characters as a plain string, for trimming without a regular expression.
+WHITESPACE_STRING = "".join(
+    chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 NOT_WHITESPACE_RUN = f"[^{WHITESPACE_CHARS}]+"
 
 
@@ -21,8 +26,12 @@ def _col(c) -> Column:
 
 
 def strip_text(c) -> Column:
-    """Remove leading and trailing whitespace (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Remove leading and trailing whitespace (plain ``trim`` only removes spaces).
+
+    A character-set trim scans only the two ends of the string, unlike an anchored regular
+    expression, which tries every position.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_STRING))
 
 
 def normalize_text(c) -> Column:

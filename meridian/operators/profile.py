@@ -159,31 +159,38 @@ def category_distribution(df: DataFrame, col: str, name: str = "pct") -> DataFra
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation ``(col_a, col_b, corr)`` of every ordered pair, computed in one pass.
+    """Pearson correlation ``(col_a, col_b, corr)`` of every ordered pair.
 
-    Each pair uses the rows where both values are present; a pair with fewer than two such rows or a
-    constant side gives null instead of failing; ``corr(a, a)`` is exactly 1.
+    Each row is unfolded into one ``(pair, a, b)`` row per column pair with both values present
+    (pairwise deletion of nulls), and one small aggregate per pair runs in the same stage, folded
+    map-side before the shuffle; this keeps the plan the same size whatever the number of columns.
+    A pair with fewer than two rows or a constant side gives null instead of failing, and
+    ``corr(a, a)`` is exactly 1.
     """
-    aggs = []
-    for a, b in combinations(cols, 2):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs.append(
-            F.try_divide(F.covar_samp(xa, xb), F.sqrt(F.var_samp(xa) * F.var_samp(xb))).alias(f"{a}__{b}")
+    pairs = list(combinations(cols, 2))
+    spark = df.sparkSession
+    if pairs:
+        unfolded = df.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+            for i, (a, b) in enumerate(pairs)
+        ]))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        stats = unfolded.groupBy("pair").agg(
+            F.try_divide(F.covar_samp("a", "b"), F.sqrt(F.var_samp("a") * F.var_samp("b"))).alias("corr")
         )
-    for a in cols:
-        aggs.append(F.when(F.var_samp(F.col(a).cast("double")) > 0, F.lit(1.0)).alias(f"{a}__{a}"))
-    row = df.agg(*aggs)
-
-    def cell(a: str, b: str) -> Column:
-        key = f"{a}__{b}" if f"{a}__{b}" in row.columns else f"{b}__{a}"
-        return F.col(f"`{key}`")
-
-    structs = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), cell(a, b).alias("corr")) for a in cols for b in cols
-    ]
-    return _stack(row, structs)
+        names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+        off = F.broadcast(names).join(stats, "pair", "left")
+        off_diagonal = off.select("col_a", "col_b", "corr").unionByName(
+            off.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+        )
+    else:
+        off_diagonal = None
+    variances = df.agg(*[F.var_samp(F.col(c).cast("double")).alias(c) for c in cols])
+    diagonal = _stack(variances, [
+        F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"),
+                 F.when(F.col(f"`{c}`") > 0, F.lit(1.0)).alias("corr"))
+        for c in cols
+    ])
+    return diagonal if off_diagonal is None else diagonal.unionByName(off_diagonal)
 
 
 def correlated_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:

@@ -49,18 +49,29 @@ def route_records(lines: DataFrame, col: str = "line") -> DataFrame:
     )
 
 
-def movie_records(routed: DataFrame) -> DataFrame:
-    """Typed movie records (all text) from routed lines."""
-    return routed.where(F.col("kind") == "movie").select(
-        *[F.col("fields")[i].alias(name) for i, name in enumerate(MOVIE_FIELDS)]
+def records_of_width(lines: DataFrame, layout: Sequence[str], col: str = "line") -> DataFrame:
+    """The non-header lines with exactly ``len(layout)`` fields, as text columns named by ``layout``.
+
+    Filtering on the field count directly (rather than on a routed kind) lets the scan stage split
+    each line only once for the filter and once for the projection.
+    """
+    fields = split_fields(strip_text(F.col(col)), ",")
+    return (
+        drop_header_lines(lines, col=col)
+        .select(fields.alias("_fields"))
+        .where(F.size("_fields") == len(layout))
+        .select(*[F.col("_fields")[i].alias(name) for i, name in enumerate(layout)])
     )
 
 
-def rating_records(routed: DataFrame) -> DataFrame:
-    """Typed rating records (all text) from routed lines."""
-    return routed.where(F.col("kind") == "rating").select(
-        *[F.col("fields")[i].alias(name) for i, name in enumerate(RATING_FIELDS)]
-    )
+def movie_records(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Movie records (5 fields, all text) from raw catalogue lines."""
+    return records_of_width(lines, MOVIE_FIELDS, col)
+
+
+def rating_records(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Rating records (7 fields, all text) from raw rating lines."""
+    return records_of_width(lines, RATING_FIELDS, col)
 
 
 def parse_access_log(lines: DataFrame, col: str = "line") -> DataFrame:

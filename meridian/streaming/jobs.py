@@ -64,9 +64,8 @@ def hour_of_day_counts(lines: DataFrame) -> DataFrame:
 
 def enriched_ratings(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """Stream-static join: each streamed rating record with its movie's catalogue fields."""
-    catalogue, _ = movies.movies_and_ratings(movie_lines)
-    best = dedupe_greatest(catalogue, "movie_id", movies.MOVIE_VALUES)
-    ratings = records.rating_records(records.route_records(rating_lines))
+    best = dedupe_greatest(records.movie_records(movie_lines), "movie_id", movies.MOVIE_VALUES)
+    ratings = records.rating_records(rating_lines)
     return ratings.join(best, "movie_id", "inner").select("movie_id", *movies.JOIN_VALUES)
 
 
