@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from meridian.operators import profile
 from meridian.operators.clean import cap_outliers
@@ -20,6 +21,7 @@ from meridian.operators.relational import materialize_small, rename_columns
 from meridian.operators.split import stratified_split
 from meridian.plans import reference_sql as _ref
 from meridian.sources.tables import read_table
+from meridian.sources.workbook import workbook_scan
 
 SEEDS = "seed_samples"
 MEASUREMENTS = [
@@ -49,6 +51,24 @@ ANALYSIS_NAMES = {
 
 CLASSIFICATION_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
+# Header names of the seed imaging spreadsheet and the analysis names they are renamed to.
+SHEET_NAMES = {
+    "Total Area": "Seed_Area",
+    "Boundary Length": "Seed_Perimeter",
+    "Max Length": "Long_Axis_Length",
+    "Min Length": "Short_Axis_Length",
+    "Seed Eccentricity": "Seed_Eccentricity",
+    "Convex Boundary Area": "Convex_Hull_Area",
+    "Coverage Ratio": "Bounding_Box_Extent",
+    "Circular Diameter": "Equivalent_Diameter",
+    "Shape Ratio": "Shape_Compactness",
+    "Convexity Factor": "Shape_Solidity",
+    "Ovality Index": "Aspect_Ratio",
+    "Shape Roundness": "Shape_Roundness",
+    "Class": "Class",
+}
+SHEET = "Seeds"
+
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SEEDS)
@@ -98,6 +118,16 @@ def classification_report_of(scored: DataFrame, model: str, split: str = "split"
 
 # ---------------------------------------------------------------- jobs over a data folder
 
+def ingest_seed_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET) -> DataFrame:
+    """The seed sheet of every workbook in ``folder`` as one typed table with analysis names.
+
+    The id column (``Sample ID``) is kept as ``sample_id`` when present.
+    """
+    types = {"Sample ID": LongType(), **{h: (StringType() if h == "Class" else DoubleType()) for h in SHEET_NAMES}}
+    table = workbook_scan(spark, folder, sheet, types)
+    return rename_columns(table, {"Sample ID": "sample_id", **SHEET_NAMES})
+
+
 def seed_column_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed sheet with its analysis column names."""
     return rename_columns(read_seeds(spark, data_dir), ANALYSIS_NAMES)
