@@ -27,7 +27,7 @@ def _fit(train: DataFrame, features: Sequence[str], learner) -> PipelineModel:
 def logistic_classifier(train: DataFrame, features: Sequence[str], label: str, max_iter: int = 100) -> PipelineModel:
     """Binary logistic regression with intercept and no penalty, threshold 0.5."""
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=0.0, elasticNetParam=0.0,
-                            maxIter=max_iter, tol=1e-9, threshold=0.5, family="binomial")
+                            maxIter=max_iter, threshold=0.5, family="binomial")
     return _fit(train, features, lr)
 
 

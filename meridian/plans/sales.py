@@ -91,19 +91,18 @@ def month_over_month_growth_of(parsed: DataFrame) -> DataFrame:
     """Monthly revenue, the previous month present in the data, and growth in percent.
 
     Months are first reduced to one row each, so the ordered window runs over a few dozen rows.
-    Growth is computed on exact decimals and rounded half away from zero; a zero or missing
-    previous revenue gives null.  The undated group is one extra row with null comparisons.
+    The undated group is its own window partition, so it is never the previous month of another
+    and has no previous month itself.  Growth is computed on exact decimals and rounded half away
+    from zero; a zero or missing previous revenue gives null.
     """
     monthly = parsed.groupBy("year", "month").agg(F.sum(F.col("total_amount").cast(MONEY)).alias("_rev"))
-    dated = monthly.where(F.col("year").isNotNull()).withColumn(
-        "_prev", F.lag("_rev").over(Window.orderBy("year", "month"))
-    )
-    undated = monthly.where(F.col("year").isNull()).withColumn("_prev", F.lit(None).cast(MONEY))
+    w = Window.partitionBy(F.col("year").isNull()).orderBy("year", "month")
+    prev = F.lag("_rev").over(w)
     growth = F.when(
         F.col("_prev") != 0, F.round((F.col("_rev") - F.col("_prev")) * F.lit(100) / F.col("_prev"), 2)
     )
     return (
-        dated.unionByName(undated)
+        monthly.withColumn("_prev", prev)
         .select(
             F.col("year"),
             F.col("month"),
@@ -231,10 +230,8 @@ SALES_SQL_REPORTS = {
     "month_over_month_growth": """
         WITH m AS (SELECT year, month, SUM(CAST(total_amount AS DECIMAL(18,2))) AS rev
                    FROM sales_data GROUP BY year, month),
-             d AS (SELECT year, month, rev, LAG(rev) OVER (ORDER BY year, month) AS prev
-                   FROM m WHERE year IS NOT NULL
-                   UNION ALL
-                   SELECT year, month, rev, CAST(NULL AS DECIMAL(28,2)) FROM m WHERE year IS NULL)
+             d AS (SELECT year, month, rev, LAG(rev) OVER (PARTITION BY year IS NULL ORDER BY year, month) AS prev
+                   FROM m)
         SELECT year, month, CAST(rev AS DOUBLE) AS amount, CAST(prev AS DOUBLE) AS previous_amount,
                CAST(CASE WHEN prev <> 0 THEN ROUND((rev - prev) * 100 / prev, 2) END AS DOUBLE) AS growth_pct
         FROM d ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST""",

@@ -106,7 +106,10 @@ def run_sort(spark: SparkSession, inputs, out: str) -> None:
     """Write all stripped lines as one text output in total order (range-partitioned part files,
     read in part-number order)."""
     stripped = text_scan(spark, inputs).select(strip_text(F.col("line")).alias("line"))
-    text_sink(stripped.orderBy("line"), out)
+    # the unique tie-breaker lets the range partitioner spread a line repeated very often over
+    # several tasks instead of one
+    tie = F.monotonically_increasing_id()
+    text_sink(stripped.withColumn("_tie", tie).orderBy("line", "_tie").drop("_tie"), out)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
