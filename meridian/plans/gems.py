@@ -153,6 +153,36 @@ def gem_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.category_distribution(read_gems(spark, data_dir), "cut")
 
 
+def gem_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and each column's name and type for the gem list."""
+    return profile.table_overview(read_gems(spark, data_dir))
+
+
+def gem_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample sd, min, max and population variance of the numeric gem columns."""
+    return profile.summary_stats(read_gems(spark, data_dir), NUMERIC)
+
+
+def gem_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric gem columns, price included."""
+    return profile.correlation_matrix(read_gems(spark, data_dir), NUMERIC)
+
+
+def gem_correlated_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Numeric gem column pairs with ``|corr| >= threshold``: the redundant dimensions that volume replaces."""
+    return profile.correlated_pairs(read_gems(spark, data_dir), NUMERIC, threshold)
+
+
+def gem_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of every numeric gem column."""
+    return profile.histogram(read_gems(spark, data_dir), NUMERIC, bins)
+
+
+def gem_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whisker ends and outlier share of every numeric gem column."""
+    return profile.box_stats(read_gems(spark, data_dir), NUMERIC)
+
+
 def gem_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's fixed-width price bin (0-9)."""
     return with_price_bin(read_gems(spark, data_dir)).select("gem_id", "price", "price_bin")
@@ -248,3 +278,22 @@ GROUP BY cut ORDER BY pct DESC, cut"""
 
 GEM_PRICE_BINS_SQL = f"""
 SELECT gem_id, price, CAST(least(9, floor(price / 1900)) AS INT) AS price_bin FROM {GEMS}"""
+
+GEM_TABLE_OVERVIEW_SQL = f"""
+SELECT CAST(ordinal_position AS INT) AS column_position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS column_type,
+       (SELECT count(*) FROM {GEMS}) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{GEMS}') AS INT) AS column_count
+FROM information_schema.columns WHERE table_name = '{GEMS}'"""
+
+GEM_SUMMARY_STATS_SQL = _ref.summary_stats(GEMS, NUMERIC)
+
+GEM_CORRELATION_MATRIX_SQL = _ref.correlations(GEMS, NUMERIC)
+
+GEM_CORRELATED_PAIRS_SQL = f"""
+SELECT * FROM ({_ref.correlations(GEMS, NUMERIC)}) WHERE col_a < col_b AND abs(corr) >= 0.9"""
+
+GEM_HISTOGRAMS_SQL = _ref.histograms(GEMS, NUMERIC)
+
+GEM_BOX_STATS_SQL = _ref.box_stats(GEMS, NUMERIC)

@@ -87,3 +87,47 @@ def correlations(source: str, cols: Sequence[str]) -> str:
     UNION ALL
     SELECT split_part(pair, '|', 2), split_part(pair, '|', 1), CAST(corr AS DOUBLE) FROM p
     WHERE split_part(pair, '|', 1) <> split_part(pair, '|', 2)"""
+
+
+def summary_stats(table: str, cols: Sequence[str]) -> str:
+    """``("column", statistic, value)`` with mean, sample sd, min, max and population variance."""
+    return f"""
+WITH s AS (SELECT "column", avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+                  max(value) AS max, var_pop(value) AS var
+           FROM ({long_values(table, cols)}) GROUP BY "column")
+SELECT "column", statistic, CAST(value AS DOUBLE) AS value
+FROM s UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, stddev, min, max, var))"""
+
+
+def histograms(table: str, cols: Sequence[str], bins: int = 50) -> str:
+    """``("column", bin, lower, upper, count)`` equal-width histograms."""
+    return f"""
+WITH u AS ({long_values(table, cols)}),
+r AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM u GROUP BY "column"),
+b AS (SELECT u."column", lo, hi,
+             CASE WHEN hi = lo THEN 1
+                  ELSE least({bins}, 1 + CAST(floor({bins} * (value - lo) / (hi - lo)) AS INT)) END AS bin
+      FROM u JOIN r ON u."column" = r."column")
+SELECT "column", CAST(bin AS INT) AS bin, lo + (bin - 1) * ((hi - lo) / {bins}) AS lower,
+       lo + bin * ((hi - lo) / {bins}) AS upper, count(*) AS count
+FROM b GROUP BY "column", bin, lo, hi"""
+
+
+def box_stats(table: str, cols: Sequence[str], k: float = 1.5) -> str:
+    """Per column: quartiles, whisker ends inside the fences and the outlier share."""
+    return f"""
+SELECT f."column", q1, median, q3,
+       min(value) FILTER (WHERE value >= lower_fence) AS whisker_low,
+       max(value) FILTER (WHERE value <= upper_fence) AS whisker_high,
+       count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) * 100.0
+         / (SELECT count(*) FROM {table}) AS outlier_pct
+FROM ({fences(table, cols, k)}) f JOIN ({long_values(table, cols)}) u ON f."column" = u."column"
+GROUP BY f."column", q1, median, q3, lower_fence, upper_fence"""
+
+
+def null_report(table: str, cols: Sequence[str]) -> str:
+    """``("column", null_count)`` for every column."""
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {quote(c)} IS NULL) AS null_count FROM {table}"
+        for c in cols
+    )

@@ -174,6 +174,16 @@ def seed_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.box_stats(read_seeds(spark, data_dir), MEASUREMENTS)
 
 
+def seed_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the seed sheet, in table order."""
+    return profile.null_report(read_seeds(spark, data_dir))
+
+
+def seed_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of the seed sheet's class column."""
+    return profile.distinct_values(read_seeds(spark, data_dir), ["class"])
+
+
 def seed_outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement clamped to its whole-table fences; nulls untouched."""
     return cap_outliers(read_seeds(spark, data_dir), MEASUREMENTS)
@@ -233,12 +243,7 @@ SELECT CAST(ordinal_position AS INT) AS column_position, column_name,
        CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{SEEDS}') AS INT) AS column_count
 FROM information_schema.columns WHERE table_name = '{SEEDS}'"""
 
-SEED_SUMMARY_STATS_SQL = f"""
-WITH s AS (SELECT "column", avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
-                  max(value) AS max, var_pop(value) AS var
-           FROM ({_ref.long_values(SEEDS, MEASUREMENTS)}) GROUP BY "column")
-SELECT "column", statistic, CAST(value AS DOUBLE) AS value
-FROM s UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, stddev, min, max, var))"""
+SEED_SUMMARY_STATS_SQL = _ref.summary_stats(SEEDS, MEASUREMENTS)
 
 SEED_OUTLIER_PERCENTAGE_SQL = _ref.outlier_share(SEEDS, MEASUREMENTS)
 
@@ -251,27 +256,16 @@ SEED_CORRELATION_MATRIX_SQL = _ref.correlations(_LABELLED, [*MEASUREMENTS, "labe
 SEED_CORRELATED_PAIRS_SQL = f"""
 SELECT * FROM ({_ref.correlations(SEEDS, MEASUREMENTS)}) WHERE col_a < col_b AND abs(corr) >= 0.9"""
 
-SEED_HISTOGRAMS_SQL = f"""
-WITH u AS ({_ref.long_values(SEEDS, MEASUREMENTS)}),
-r AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM u GROUP BY "column"),
-b AS (SELECT u."column", lo, hi,
-             CASE WHEN hi = lo THEN 1 ELSE least(50, 1 + CAST(floor(50 * (value - lo) / (hi - lo)) AS INT)) END AS bin
-      FROM u JOIN r ON u."column" = r."column")
-SELECT "column", CAST(bin AS INT) AS bin, lo + (bin - 1) * ((hi - lo) / 50) AS lower,
-       lo + bin * ((hi - lo) / 50) AS upper, count(*) AS count
-FROM b GROUP BY "column", bin, lo, hi"""
-
-SEED_BOX_STATS_SQL = f"""
-SELECT f."column", q1, median, q3,
-       min(value) FILTER (WHERE value >= lower_fence) AS whisker_low,
-       max(value) FILTER (WHERE value <= upper_fence) AS whisker_high,
-       count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) * 100.0
-         / (SELECT count(*) FROM {SEEDS}) AS outlier_pct
-FROM ({_ref.fences(SEEDS, MEASUREMENTS)}) f JOIN ({_ref.long_values(SEEDS, MEASUREMENTS)}) u ON f."column" = u."column"
-GROUP BY f."column", q1, median, q3, lower_fence, upper_fence"""
+SEED_HISTOGRAMS_SQL = _ref.histograms(SEEDS, MEASUREMENTS)
+
+SEED_BOX_STATS_SQL = _ref.box_stats(SEEDS, MEASUREMENTS)
 
 SEED_OUTLIER_CAPPING_SQL = _ref.capped(SEEDS, SEED_COLUMNS, MEASUREMENTS)
 
 SEED_FEATURE_VECTORS_SQL = f"""
 SELECT sample_id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in MODEL_FEATURES)}] AS features,
        CASE WHEN class = '{POSITIVE_CLASS}' THEN 1.0 ELSE 0.0 END AS label FROM {SEEDS}"""
+
+SEED_NULL_REPORT_SQL = _ref.null_report(SEEDS, SEED_COLUMNS)
+
+SEED_DISTINCT_VALUES_SQL = f"SELECT DISTINCT 'class' AS \"column\", class AS value FROM {SEEDS}"
