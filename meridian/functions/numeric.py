@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money has two decimals; summing it as a decimal makes totals exact and independent of how rows
-# are partitioned, which a floating-point sum is not.
+# Money has two decimals.  Summing whole cents as 64-bit integers makes totals exact and independent
+# of how rows are partitioned (a floating-point sum is neither), at the cost of a long addition per
+# row instead of a BigDecimal one.
 MONEY = "decimal(18,2)"
 
 
@@ -14,9 +15,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def money_cents(c) -> Column:
+    """A two-decimal amount as a whole number of cents."""
+    return F.rint(_col(c) * F.lit(100.0)).cast("long")
+
+
+def money_cents_sum(c) -> Column:
+    """Exact sum of an amount in cents (null when every value is null)."""
+    return F.sum(money_cents(c))
+
+
 def money_sum(c) -> Column:
-    """Exact sum of a two-decimal amount, returned as a double (null when every value is null)."""
-    return F.sum(_col(c).cast(MONEY)).cast("double")
+    """Exact sum of a two-decimal amount, returned as the nearest double (null when every value is null)."""
+    return money_cents_sum(c) / F.lit(100.0)
 
 
 def percentage(num, den, scale: int | None = None) -> Column:

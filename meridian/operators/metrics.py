@@ -66,8 +66,8 @@ def regression_metrics(
     """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     if by:
-        # one row per group (a split or model label), so the broadcast side is tiny
-        joined = df.join(F.broadcast(df.groupBy(*by).agg(F.avg(y).alias("_m"))), list(by))
+        # one row per group; the planner broadcasts it when it is small, as it is for splits
+        joined = df.join(df.groupBy(*by).agg(F.avg(y).alias("_m")), list(by))
     else:
         joined = df.withColumn("_m", df.select(F.avg(y)).scalar())
     m = F.col("_m")

@@ -149,8 +149,8 @@ def category_distribution(df: DataFrame, col: str, name: str = "pct") -> DataFra
 
     The table total is a scalar subquery, so no cross join and no driver round trip is needed.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return (
         counts.select(F.col(col), (F.col("_n") * F.lit(100.0) / total).alias(name), F.col("_n"))
         .orderBy(F.desc("_n"), F.asc_nulls_last(col))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from meridian.functions.numeric import MONEY, money_sum, unit_draw
+from meridian.functions.numeric import money_cents_sum, money_sum, unit_draw
 from meridian.functions.time import with_sales_time_parts
 from meridian.operators.aggregate import grouped_total, top_k
 from meridian.operators.relational import preview
@@ -43,6 +43,8 @@ CATEGORY_COUNTS = {
 }
 
 FEATURE_KEY = ["year", "month", "six_hour_batch", "customer_location"]
+# Exact type of a money total.
+MONEY_TOTAL = "decimal(28,2)"
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def month_over_month_growth_of(parsed: DataFrame) -> DataFrame:
     and has no previous month itself.  Growth is computed on exact decimals and rounded half away
     from zero; a zero or missing previous revenue gives null.
     """
-    monthly = parsed.groupBy("year", "month").agg(F.sum(F.col("total_amount").cast(MONEY)).alias("_rev"))
+    monthly = parsed.groupBy("year", "month").agg(
+        (money_cents_sum("total_amount").cast("decimal(28,0)") / F.lit(100)).cast(MONEY_TOTAL).alias("_rev")
+    )
     w = Window.partitionBy(F.col("year").isNull()).orderBy("year", "month")
     prev = F.lag("_rev").over(w)
     growth = F.when(

@@ -62,11 +62,15 @@ def hour_of_day_counts(lines: DataFrame) -> DataFrame:
     return logs.hourly_ip_counts_of(records.parse_access_log(lines))
 
 
-def enriched_ratings(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def catalogue_of(movie_lines: DataFrame) -> DataFrame:
+    """One catalogue record per movie id, from raw catalogue lines."""
+    return dedupe_greatest(records.movie_records(movie_lines), "movie_id", movies.MOVIE_VALUES)
+
+
+def enriched_ratings(rating_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Stream-static join: each streamed rating record with its movie's catalogue fields."""
-    best = dedupe_greatest(records.movie_records(movie_lines), "movie_id", movies.MOVIE_VALUES)
     ratings = records.rating_records(rating_lines)
-    return ratings.join(best, "movie_id", "inner").select("movie_id", *movies.JOIN_VALUES)
+    return ratings.join(catalogue, "movie_id", "inner").select("movie_id", *movies.JOIN_VALUES)
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -112,9 +116,13 @@ def streaming_top_ips_per_hour(spark: SparkSession, data_dir: str, k: int = 5) -
 def streaming_movie_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving as a stream, enriched with the fixed movie catalogue."""
     stream = _table_stream(spark, data_dir, "rating_lines")
-    catalogue = spark.read.parquet(table_path(data_dir, "movie_lines")).select("line")
-    base = work_folder(spark, "streaming-movie-rating-join")
-    run_until_caught_up(append_rows(enriched_ratings(stream, catalogue), f"{base}/result", f"{base}/checkpoint"))
+    # the catalogue is fixed: de-duplicate it once and keep it cached for every micro-batch
+    catalogue = catalogue_of(spark.read.parquet(table_path(data_dir, "movie_lines")).select("line")).persist()
+    try:
+        base = work_folder(spark, "streaming-movie-rating-join")
+        run_until_caught_up(append_rows(enriched_ratings(stream, catalogue), f"{base}/result", f"{base}/checkpoint"))
+    finally:
+        catalogue.unpersist()
     return spark.read.parquet(f"{base}/result")
 
 
