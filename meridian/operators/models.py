@@ -14,7 +14,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 FEATURES = "_m_features"
 

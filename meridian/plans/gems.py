@@ -1,7 +1,7 @@
 """Gem price analysis: profiling, cleaning, price-binned splitting, encoding, scaling and regression.
 
-Cleaning statistics are computed over the whole table before the split, as in the original
-analysis; encoders, scalers and models are fitted on the train side only and applied to both.
+Cleaning statistics are computed over the whole table before the split, so splitting never
+changes them; encoders, scalers and models are fitted on the train side only and applied to both.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Seed quality analysis: profiling, outlier treatment, splitting, scaling and classification.
 
 The seed sheet has twelve numeric measurement columns, an id and a text class; the positive class
-is ``High_Quality``.  Cleaning statistics come from the whole table before the split, as in the
-original analysis; scalers and models are fitted on the train side only.
+is ``High_Quality``.  Cleaning statistics come from the whole table before the split, so splitting never
+changes them; scalers and models are fitted on the train side only.
 """
 
 from __future__ import annotations

@@ -114,7 +114,7 @@ def test_growth_null_on_zero_previous(spark):
     assert [r.previous_month_revenue for r in got] == [None, 100.0, 0.0]
 
 
-def test_statistics_on_the_reference_values(spark):
+def test_statistics_on_a_small_sample(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5, 6, 7, 100]], "v double")
     stats = {r.statistic: r.value for r in profile.summary_stats(df, ["v"]).collect()}
     assert stats["mean"] == 16 and round(stats["stddev"], 6) == 34 and stats["var"] == 1011.5
