@@ -49,3 +49,8 @@ def unit_draw(seed: int, *keys) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *[_col(k) for k in keys])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def convert(c, type_name: str) -> Column:
+    """Cast that gives null instead of failing on text that does not parse."""
+    return _col(c).try_cast(type_name)

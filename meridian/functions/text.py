@@ -48,3 +48,8 @@ def split_fields(c, sep: str = ",") -> Column:
     """Split on a literal separator, keeping empty fields (no quoting is honoured)."""
     pattern = "\\" + sep if sep in r".^$|?*+()[]{}\\" else sep
     return F.split(_col(c), pattern, -1)
+
+
+def extract_groups(c, pattern: str, groups: int) -> list[Column]:
+    """The capture groups of the first match of a Java regular expression ('' when no match)."""
+    return [F.regexp_extract(_col(c), pattern, i) for i in range(1, groups + 1)]

@@ -110,3 +110,16 @@ def fit_standard(df: DataFrame, cols: Sequence[str]) -> StandardScale:
 def assemble_features(cols: Sequence[str]) -> Column:
     """The listed scalar columns, in order, as one ``array<double>``."""
     return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def product_feature(cols: Sequence[str]) -> Column:
+    """The product of several columns, for example volume = length * width * height."""
+    out = F.col(cols[0])
+    for c in cols[1:]:
+        out = out * F.col(c)
+    return out
+
+
+def binary_label(col: str, positive: str) -> Column:
+    """1.0 when the column equals ``positive``, else 0.0 (null too)."""
+    return F.when(F.col(col) == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))

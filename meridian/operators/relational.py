@@ -51,3 +51,20 @@ def preview(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> Da
 def materialize_small(df: DataFrame) -> DataFrame:
     """Compute a small result now (a report of a few dozen rows) so cached inputs can be released."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Expose ``df`` as the session view ``name`` and answer ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
+def with_row_key(df: DataFrame, cols: Sequence[str], name: str = "row_key") -> DataFrame:
+    """A stable row identity from a set of columns that is unique per row.
+
+    Unlike ``monotonically_increasing_id`` it does not depend on partitioning, so separately
+    derived tables can be joined on it.  Nulls are encoded with a marker so that a null and an
+    empty string give different keys.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]
+    return df.withColumn(name, F.md5(F.concat_ws("\u0001", *parts)))

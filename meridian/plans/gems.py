@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import profile
 from meridian.operators.clean import cap_outliers, impute_median, outlier_rows, replace_outliers
-from meridian.operators.features import fit_minmax, fit_string_index, one_hot
+from meridian.operators.features import fit_minmax, fit_string_index, one_hot, product_feature
 from meridian.operators.metrics import metrics_long, regression_metrics
 from meridian.operators.models import linear_regressor, score_regressor, tree_regressor
 from meridian.operators.quantiles import approx_quantiles, exact_quantiles
@@ -35,7 +35,7 @@ def read_gems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_volume(df: DataFrame) -> DataFrame:
     """``volume = x * y * z``."""
-    return df.withColumn("volume", F.col("x") * F.col("y") * F.col("z"))
+    return df.withColumn("volume", product_feature(["x", "y", "z"]))
 
 
 def with_price_bin(df: DataFrame) -> DataFrame:

@@ -27,6 +27,13 @@ def parse_period(period: str) -> tuple[int, int]:
     return int(m.group(1)), int(m.group(2))
 
 
+def hour_range_filter(hits: DataFrame, period: str, hour: str = "hour") -> DataFrame:
+    """Rows whose hour of day ``h`` satisfies ``a <= h < b`` for the period ``'a-b'`` (never wrapping)."""
+    a, b = parse_period(period)
+    h = F.col(hour).cast("int")
+    return hits.where((h >= F.lit(a)) & (h < F.lit(b)))
+
+
 def hourly_ip_counts_of(hits: DataFrame) -> DataFrame:
     return hits.groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("count"))
 
@@ -38,9 +45,7 @@ def top_ips_per_hour_of(hits: DataFrame, k: int = 5) -> DataFrame:
 
 def top_ips_in_period_of(hits: DataFrame, period: str, k: int = 5) -> DataFrame:
     """The k busiest addresses over hours ``a <= h < b`` (never wrapping), without counts."""
-    a, b = parse_period(period)
-    h = F.col("hour").cast("int")
-    counts = hits.where((h >= F.lit(a)) & (h < F.lit(b))).groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
+    counts = hour_range_filter(hits, period).groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
     return top_k(counts, [F.desc("_n"), F.asc("ip")], k).select(F.lit(period).alias("time_period"), "ip")
 
 

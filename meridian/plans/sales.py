@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from meridian.functions.numeric import money_cents_sum, money_sum, unit_draw
 from meridian.functions.time import with_sales_time_parts
 from meridian.operators.aggregate import grouped_total, top_k
-from meridian.operators.relational import preview
+from meridian.operators.relational import preview, sql_over_view
 from meridian.session import table_path, work_folder
 from meridian.sources.files import csv_scan, csv_sink
 
@@ -261,10 +261,10 @@ _SQL_REPORT_TYPES = {"label": "string", "year": "int", "month": "int", "n": "big
 
 def sales_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five SQL reports over the parsed export exposed as the view ``sales_data``, tagged by report."""
-    parsed_sales(read_sales(spark, data_dir)).createOrReplaceTempView("sales_data")
+    parsed = parsed_sales(read_sales(spark, data_dir))
     out = None
     for name, sql in SALES_SQL_REPORTS.items():
-        rep = spark.sql(sql)
+        rep = sql_over_view(parsed, "sales_data", sql)
         cols = [F.lit(name).alias("report")] + [
             (F.col(c) if c in rep.columns else F.lit(None)).cast(t).alias(c) for c, t in _SQL_REPORT_TYPES.items()
         ]

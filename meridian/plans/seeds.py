@@ -7,11 +7,11 @@ changes them; scalers and models are fitted on the train side only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from meridian.operators import profile
+from meridian.operators import features, profile
 from meridian.operators.clean import cap_outliers
 from meridian.operators.features import assemble_features, fit_standard
 from meridian.operators.metrics import classification_metrics, metrics_long, roc_auc
@@ -74,9 +74,9 @@ def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SEEDS)
 
 
-def binary_label(col: str = "class", positive: str = POSITIVE_CLASS) -> F.Column:
+def binary_label(col: str = "class", positive: str = POSITIVE_CLASS) -> Column:
     """1.0 for the positive class, else 0.0 (null too)."""
-    return F.when(F.col(col) == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))
+    return features.binary_label(col, positive)
 
 
 def with_label(df: DataFrame) -> DataFrame:

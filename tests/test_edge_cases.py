@@ -165,3 +165,28 @@ def test_regression_metrics(spark):
     r = metrics.regression_metrics(df.withColumn("split", F.lit("s"))).collect()[0]
     assert round(r.mse, 9) == round(5 / 3, 9) and r.mae == 1.0 and round(r.r2, 9) == -1.5
     assert round(r.explained_variance, 9) == 3.0
+
+
+def test_row_key_separates_null_from_empty_and_joins_blocks(spark):
+    from meridian.operators.joins import join_feature_blocks
+    from meridian.operators.relational import with_row_key
+
+    df = spark.createDataFrame([("a", None), ("a", ""), ("b", "x")], "k string, v string")
+    keyed = with_row_key(df, ["k", "v"])
+    assert keyed.select("row_key").distinct().count() == 3
+    left = keyed.select("row_key", "k").repartition(3)
+    right = keyed.select("row_key", "v").repartition(2)
+    back = join_feature_blocks([left, right], "row_key").select("k", "v")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_sql_over_view_and_conversions(spark):
+    from meridian.functions.numeric import convert
+    from meridian.functions.text import extract_groups
+    from meridian.operators.relational import sql_over_view
+
+    df = spark.createDataFrame([("12", "ip 10.0.0.1 at 03"), ("x", "none")], "n string, s string")
+    got = sql_over_view(df, "made_up_view", "SELECT count(*) AS c FROM made_up_view").collect()[0].c
+    assert got == 2
+    rows = df.select(convert("n", "int").alias("n"), *extract_groups("s", r"(\d+\.\d+\.\d+\.\d+) at (\d+)", 2)).collect()
+    assert [tuple(r) for r in rows] == [(12, "10.0.0.1", "03"), (None, "", "")]
