@@ -31,19 +31,39 @@ def test_raw_counts_match_python_split(spark, lines):
     assert got == expected
 
 
-@SETTINGS
-@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40))
-def test_exact_quantiles_match_definition(spark, values):
-    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
-    got = exact_quantiles(df, ["v"]).collect()
+def _check_quantiles(rows, values):
     xs = sorted(v for v in values if v is not None)
     if not xs:
-        assert not got or got[0].q50 is None
+        assert not rows or rows[0].q50 is None
         return
     n = len(xs)
     for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
-        expected = next(x for x in xs if sum(1 for y in xs if y <= x) >= p * n)
-        assert got[0][name] == expected
+        # the smallest value with at least p*n values at or below it sits at sorted position ceil(p*n)
+        expected = xs[max(1, math.ceil(p * n)) - 1]
+        assert rows[0][name] == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40), st.sampled_from([0.001, 0.05, 0.3]))
+def test_exact_quantiles_match_definition(spark, values, band):
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    _check_quantiles(exact_quantiles(df, ["v"], band=band).collect(), values)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40))
+def test_full_sort_quantiles_match_definition(spark, values):
+    from meridian.operators.quantiles import _exact_by_full_sort
+
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    _check_quantiles(_exact_by_full_sort(df, ["v"], (0.25, 0.5, 0.75)).collect(), values)
+
+
+def test_exact_quantiles_on_a_larger_skewed_column(spark):
+    rnd = random.Random(11)
+    values = [rnd.choice([7.0] * 30 + [rnd.uniform(0, 100) for _ in range(70)]) for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    _check_quantiles(exact_quantiles(df, ["v"]).collect(), values)
 
 
 @SETTINGS
