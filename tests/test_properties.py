@@ -64,6 +64,15 @@ def test_exact_quantiles_on_a_larger_skewed_column(spark):
     values = [rnd.choice([7.0] * 30 + [rnd.uniform(0, 100) for _ in range(70)]) for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     _check_quantiles(exact_quantiles(df, ["v"]).collect(), values)
+    # the distributed walk, used when the bands are too large to collect
+    _check_quantiles(exact_quantiles(df, ["v"], band_collect_limit=0).collect(), values)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40))
+def test_distributed_band_walk_matches_definition(spark, values):
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    _check_quantiles(exact_quantiles(df, ["v"], band=0.05, band_collect_limit=0).collect(), values)
 
 
 @SETTINGS
