@@ -127,15 +127,62 @@ def streaming_movie_rating_join(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------- long-running, restartable jobs
+# Each takes the source folder, the result table, the checkpoint folder and the source schema.  Run
+# with ``available_now=True`` it processes what has arrived and stops; run again with the same
+# checkpoint it continues where it stopped.  With ``available_now=False`` it keeps running.
+
+def _start_totals(totals: DataFrame, result: str, checkpoint: str, available_now: bool, publish=None):
+    return publish_totals(totals, result, checkpoint, publish, available_now=available_now)
+
 
 def start_word_count(spark: SparkSession, source: str, result: str, checkpoint: str, schema,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Word counts over text-line files arriving in ``source``; resumable from ``checkpoint``."""
+    """Normalized word counts over text-line files arriving in ``source``."""
     lines = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    return publish_totals(word_counts(lines), result, checkpoint, available_now=available_now)
+    return _start_totals(word_counts(lines), result, checkpoint, available_now)
 
 
 def start_location_revenue(spark: SparkSession, source: str, result: str, checkpoint: str, schema,
                            available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Revenue per customer location over sales files arriving in ``source``."""
+    rows = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    return _start_totals(location_revenue(rows), result, checkpoint, available_now)
+
+
+def start_six_hour_features(spark: SparkSession, source: str, result: str, checkpoint: str, schema,
+                            available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Six-hour, per-location sales features over sales files arriving in ``source``."""
     rows = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    return publish_totals(location_revenue(rows), result, checkpoint, available_now=available_now)
+    return _start_totals(six_hour_features(rows), result, checkpoint, available_now)
+
+
+def start_hourly_ip_counts(spark: SparkSession, source: str, result: str, checkpoint: str, schema,
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                           watermark: str | None = None):
+    """Hits per calendar hour and address over log files arriving in ``source``.
+
+    Without ``watermark`` late lines always count and every hour stays in the state; a watermark
+    such as ``"6 hours"`` bounds the state by finalising older hours.
+    """
+    lines = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    return _start_totals(hourly_window_counts(lines, watermark), result, checkpoint, available_now)
+
+
+def start_top_ips_per_hour(spark: SparkSession, source: str, result: str, checkpoint: str, schema,
+                           k: int = 5, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """The k busiest addresses per hour of day over log files arriving in ``source``."""
+    lines = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+
+    def top(snapshot: DataFrame) -> DataFrame:
+        return top_k_per_group(snapshot, ["hour"], [F.desc("count"), F.asc("ip")], k)
+
+    return _start_totals(hour_of_day_counts(lines), result, checkpoint, available_now, top)
+
+
+def start_movie_rating_join(spark: SparkSession, source: str, catalogue: DataFrame, result: str,
+                            checkpoint: str, schema, available_now: bool = True,
+                            max_files_per_trigger: int | None = None):
+    """Ratings files arriving in ``source`` enriched with a fixed, de-duplicated ``catalogue``
+    (see ``catalogue_of``), each joined rating appended once to ``result``."""
+    lines = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    return append_rows(enriched_ratings(lines, catalogue), result, checkpoint, available_now)

@@ -82,3 +82,26 @@ def test_movie_join_job_output(spark, sf_odd, scratch):
     assert len(written) == len(expected)
     decoded = sorted((json.loads(k), *json.loads(v)) for k, v in (w.line.split("\t") for w in written))
     assert decoded == sorted(tuple(r) for r in expected)
+
+
+def test_sorted_join_job_writes_each_movie_together_in_position_order(spark, sf_odd, scratch):
+    for name in ("movie_lines", "rating_lines"):
+        rows = [r.line for r in spark.read.parquet(f"{sf_odd}/{name}.parquet").collect()]
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join(rows) + "\n")
+    movies.run_movie_rating_sorted_join(spark, f"{scratch}/movie_lines.csv", f"{scratch}/rating_lines.csv",
+                                        f"{scratch}/sorted")
+    keys, ratings = [], {}
+    for part in sorted(glob.glob(f"{scratch}/sorted/part-*")):
+        with open(part, encoding="utf-8") as f:
+            for line in f.read().split("\n")[:-1]:
+                k, v = line.split("\t")
+                keys.append(json.loads(k))
+                fields = json.loads(v)
+                # rating, then user id, timestamp, age group, device and region
+                ratings.setdefault(json.loads(k), []).append((fields[5], fields[4], *fields[6:]))
+    # every movie's rows are contiguous, and in rating-text order within the movie
+    runs = [k for i, k in enumerate(keys) if i == 0 or keys[i - 1] != k]
+    assert len(runs) == len(set(keys))
+    for rows in ratings.values():
+        assert rows == sorted(rows)

@@ -66,3 +66,24 @@ def test_streaming_jobs_match_batch_jobs(spark, sf_odd):
                      sales.six_hour_features(spark, sf_odd).collect())
     assert_same_rows(jobs.streaming_word_count(spark, sf_odd).collect(),
                      text.word_count_normalized(spark, sf_odd).collect())
+
+
+def test_movie_join_stream_appends_each_rating_once_across_restarts(spark, sf_odd, scratch):
+    from meridian.plans import movies
+
+    rating_lines = spark.read.parquet(f"{sf_odd}/rating_lines.parquet")
+    catalogue = jobs.catalogue_of(spark.read.parquet(f"{sf_odd}/movie_lines.parquet").select("line"))
+    files = Arrivals(rating_lines, scratch, 3)
+    result, checkpoint = f"{scratch}/result", f"{scratch}/checkpoint"
+    for step in (1, 2, 0):
+        files.arrive(step)
+        jobs.start_movie_rating_join(spark, files.source, catalogue, result, checkpoint,
+                                     rating_lines.schema).awaitTermination()
+    assert_same_rows(spark.read.parquet(result).collect(), movies.movie_rating_join(spark, sf_odd).collect())
+
+
+def test_top_ips_stream_matches_batch(spark, sf_odd):
+    from meridian.plans import logs
+
+    assert_same_rows(jobs.streaming_top_ips_per_hour(spark, sf_odd).collect(),
+                     logs.top_ips_per_hour(spark, sf_odd).collect())
