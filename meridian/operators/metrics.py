@@ -34,18 +34,40 @@ def classification_metrics(
     )
 
 
+def _auc_of_counts(rows) -> float | None:
+    """AUC from (score, positives, negatives) rows of one group."""
+    below = u = p_total = n_total = 0
+    for _, pos, neg in sorted(rows):
+        u += pos * (below + 0.5 * neg)
+        below += neg
+        p_total += pos
+        n_total += neg
+    return u / (p_total * n_total) if p_total and n_total else None
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ("split",),
-            positive: float = 1.0) -> DataFrame:
+            positive: float = 1.0, collect_limit: int = 100_000) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting one half (Mann-Whitney form).
 
-    Rows are reduced to (group, score) with positive and negative counts; a distributed running total
-    of negatives in score order gives, for each score, the negatives ranked below it.
+    Rows are reduced to (group, score) with positive and negative counts.  When there are at most
+    ``collect_limit`` such pairs (fetching one more proves the bound) the ranking is done on that
+    small result; otherwise a distributed running total of negatives in score order gives, for each
+    score, the negatives ranked below it.
     """
+    by = list(by)
     grouped = df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
         F.count_if(F.col(label) == F.lit(positive)).alias("_pos"),
         F.count_if(F.col(label) != F.lit(positive)).alias("_neg"),
     )
-    cum = running_total(grouped, "_neg", [score], list(by), name="_cneg")
+    head = grouped.limit(collect_limit + 1).collect() if collect_limit > 0 else [None]
+    if len(head) <= collect_limit:
+        groups: dict = {}
+        for r in head:
+            groups.setdefault(tuple(r[c] for c in by), []).append((r[score], r["_pos"], r["_neg"]))
+        schema = grouped.select(*by).schema.add("auc", "double")
+        rows = [(*key, _auc_of_counts(rows)) for key, rows in groups.items()]
+        return df.sparkSession.createDataFrame(rows, schema)
+    cum = running_total(grouped, "_neg", [score], by, name="_cneg")
     below = F.col("_cneg") - F.col("_neg")
     per = cum.groupBy(*by).agg(
         F.sum(F.col("_pos") * (below + F.col("_neg") * F.lit(0.5))).alias("_u"),

@@ -110,3 +110,18 @@ def test_capped_values_stay_within_original_fences(spark):
     capped = [r.v for r in cap_outliers(df, ["v"]).collect()]
     assert all(v is None or f.lower <= v <= f.upper for v in capped)
     assert sum(v is None for v in capped) == 1
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 6)), min_size=1, max_size=40))
+def test_auc_paths_match_pairwise_definition(spark, rows):
+    from meridian.operators.metrics import roc_auc
+
+    df = spark.createDataFrame([("s", 1.0 if y else 0.0, float(x)) for y, x in rows], "split string, label double, score double")
+    pos = [x for y, x in rows if y]
+    neg = [x for y, x in rows if not y]
+    expected = (sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+                if pos and neg else None)
+    for limit in (100_000, 0):
+        got = roc_auc(df, collect_limit=limit).collect()[0].auc
+        assert (got is None and expected is None) or abs(got - expected) < 1e-12
