@@ -241,13 +241,16 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
     return counts.select("column", "bin", lower.alias("lower"), upper.alias("upper"), "count")
 
 
-def density_curve(df: DataFrame, value: str, by: str, points: int = 200) -> DataFrame:
+def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density of ``value`` for each group of ``by`` on a shared grid.
 
     Grid: ``points`` evenly spaced values from the overall minimum to maximum.  Bandwidth per group
     is ``s * n^(-1/5)`` (Scott's rule, s the sample standard deviation).  Rows are first reduced to
     (group, distinct value, count), so the kernel is evaluated once per distinct value and grid point;
-    the partial aggregation then folds the grid contributions before any shuffle.
+    the partial aggregation then folds the grid contributions before any shuffle.  For a continuous
+    column with very many distinct values, ``prebin`` rounds values to the centres of that many
+    equal-width bins first, bounding the work at ``prebin * points`` kernel evaluations per group
+    (an approximation; the default is exact).
     """
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()[0]
     lo, hi = stats["lo"], stats["hi"]
@@ -261,9 +264,13 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 200) -> Data
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     h_map = F.create_map(*[x for g, (n, s) in usable.items() for x in (F.lit(g), F.lit(s * n ** -0.2))])
     n_map = F.create_map(*[x for g, (n, s) in usable.items() for x in (F.lit(g), F.lit(float(n)))])
+    v = F.col(value).cast("double")
+    if prebin and hi > lo:
+        width = (hi - lo) / prebin
+        v = F.lit(float(lo)) + (F.least(F.floor((v - F.lit(float(lo))) / F.lit(width)), F.lit(prebin - 1)) + 0.5) * F.lit(width)
     distinct = (
         df.where(F.col(value).isNotNull() & F.col(by).isin(list(usable)))
-        .groupBy(by, value)
+        .groupBy(by, v.alias(value))
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     h = h_map[F.col(by)]
