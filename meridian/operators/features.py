@@ -35,16 +35,23 @@ class StringIndex:
         return df.withColumns({f"{c}{suffix}": self.index(c) for c in self.labels})
 
 
-def fit_string_index(df: DataFrame, cols: Sequence[str]) -> StringIndex:
-    """Count every category of every column in one pass and rank them."""
+def fit_string_index(df: DataFrame, cols: Sequence[str], max_categories: int = 100_000) -> StringIndex:
+    """Count every category of every column in one pass and rank them.
+
+    The fitted labels are model state kept on the driver and inlined into the scoring expression,
+    so their number is bounded: more than ``max_categories`` in total is an error.
+    """
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
     counts = (
         df.select(F.inline(pairs))
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
+        .limit(max_categories + 1)
         .collect()
     )
+    if len(counts) > max_categories:
+        raise ValueError(f"more than {max_categories} categories to index in {list(cols)}")
     labels: dict[str, list] = {c: [] for c in cols}
     for r in sorted(counts, key=lambda r: (r["column"], -r["n"], r["value"])):
         labels[r["column"]].append(r["value"])

@@ -241,7 +241,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
     return counts.select("column", "bin", lower.alias("lower"), upper.alias("upper"), "count")
 
 
-def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin: int | None = None) -> DataFrame:
+def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin: int | None = None,
+                  max_groups: int = 1000) -> DataFrame:
     """Gaussian kernel density of ``value`` for each group of ``by`` on a shared grid.
 
     Grid: ``points`` evenly spaced values from the overall minimum to maximum.  Bandwidth per group
@@ -254,10 +255,10 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin:
     """
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()[0]
     lo, hi = stats["lo"], stats["hi"]
-    side = {
-        r[by]: (r["n"], r["s"])
-        for r in df.groupBy(by).agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s")).collect()
-    }
+    groups = df.groupBy(by).agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s")).limit(max_groups + 1)
+    side = {r[by]: (r["n"], r["s"]) for r in groups.collect()}
+    if len(side) > max_groups:
+        raise ValueError(f"density curves are drawn for at most {max_groups} groups of {by}")
     usable = {g: (n, s) for g, (n, s) in side.items() if n and s and s > 0}
     if lo is None or not usable:
         return df.sparkSession.createDataFrame([], f"{by} string, point int, x double, density double")

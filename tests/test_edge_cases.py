@@ -204,3 +204,11 @@ def test_density_integrates_to_one_and_prebinning_stays_close(spark):
         area = sum((x2 - x1) * (d1 + d2) / 2 for (_, x1, d1), (_, x2, d2) in zip(xs, xs[1:]))
         assert abs(area - 1) < 0.02
         assert max(abs(exact[(g, p)].density - binned[(g, p)]) for p in range(200)) < 1e-3 * max(d for *_, d in xs)
+
+
+def test_fitted_state_is_bounded(spark):
+    df = spark.range(50).select(F.col("id").cast("string").alias("x"), F.col("id").cast("double").alias("v"))
+    with pytest.raises(ValueError):
+        fit_string_index(df, ["x"], max_categories=10)
+    with pytest.raises(ValueError):
+        profile.density_curve(df, "v", "x", max_groups=10)
