@@ -125,3 +125,16 @@ def test_auc_paths_match_pairwise_definition(spark, rows):
     for limit in (100_000, 0):
         got = roc_auc(df, collect_limit=limit).collect()[0].auc
         assert (got is None and expected is None) or abs(got - expected) < 1e-12
+
+
+def test_a_hot_group_is_spread_over_many_sort_partitions(spark):
+    from meridian.operators.ordering import _PART, _range_tagged
+
+    # one group holds a third of the rows, and many of its rows are identical
+    hot = spark.range(30000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("g"),
+                                    (F.col("id") % 5).alias("v"))
+    tagged = _range_tagged(hot, ["v"], ["g"], partitions=8)
+    parts = tagged.where(F.col("g") == "hot").select(_PART).distinct().count()
+    assert parts >= 3
+    numbered = number_rows(hot, ["v"], ["g"]).where(F.col("g") == "hot")
+    assert sorted(r.position for r in numbered.select("position").collect()) == list(range(1, 10001))
