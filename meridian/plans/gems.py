@@ -183,6 +183,19 @@ def gem_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.box_stats(read_gems(spark, data_dir), NUMERIC)
 
 
+def gem_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of listings per value of cut, color and clarity: ``(column, value, pct)``,
+    most frequent first within each column."""
+    df = read_gems(spark, data_dir)
+    out = None
+    for c in CATEGORICAL:
+        shares = profile.category_distribution(df, c).select(
+            F.lit(c).alias("column"), F.col(c).alias("value"), F.col("pct")
+        )
+        out = shares if out is None else out.unionByName(shares)
+    return out
+
+
 def gem_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's fixed-width price bin (0-9)."""
     return with_price_bin(read_gems(spark, data_dir)).select("gem_id", "price", "price_bin")
@@ -297,3 +310,8 @@ SELECT * FROM ({_ref.correlations(GEMS, NUMERIC)}) WHERE col_a < col_b AND abs(c
 GEM_HISTOGRAMS_SQL = _ref.histograms(GEMS, NUMERIC)
 
 GEM_BOX_STATS_SQL = _ref.box_stats(GEMS, NUMERIC)
+
+GEM_CATEGORY_SHARES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", {c} AS value, count(*) * 100.0 / (SELECT count(*) FROM {GEMS}) AS pct
+        FROM {GEMS} GROUP BY {c}""" for c in CATEGORICAL
+)

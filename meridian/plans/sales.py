@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from meridian.functions.numeric import money_cents_sum, money_sum, unit_draw
 from meridian.functions.time import with_sales_time_parts
 from meridian.operators.aggregate import grouped_total, top_k
+from meridian.operators.profile import table_overview
 from meridian.operators.relational import preview, sql_over_view
 from meridian.session import table_path, work_folder
 from meridian.sources.files import csv_scan, csv_sink
@@ -178,6 +179,11 @@ def parse_transaction_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("transaction_id", "txn_time", "transaction_date", "year", "month", "hour", "six_hour_batch")
 
 
+def sales_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and each column's name and type for the sales export."""
+    return table_overview(read_sales(spark, data_dir))
+
+
 def six_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour, per-location feature rows of the sales export."""
     return six_hour_features_of(parsed_sales(read_sales(spark, data_dir)))
@@ -417,3 +423,12 @@ FROM ({TOP_CUSTOMERS_SQL.replace("LIMIT 10", "LIMIT 5")})
 UNION ALL
 SELECT 'payment_method_usage', payment_method, NULL, NULL, total_transactions, total_revenue, NULL, NULL
 FROM ({PAYMENT_METHOD_USAGE_SQL})"""
+
+SALES_TABLE_OVERVIEW_SQL = """
+SELECT CAST(ordinal_position AS INT) AS column_position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS column_type,
+       (SELECT count(*) FROM online_transactions) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'online_transactions') AS INT)
+         AS column_count
+FROM information_schema.columns WHERE table_name = 'online_transactions'"""
