@@ -108,10 +108,11 @@ def tree_scores_of(df: DataFrame, split: str = "split") -> DataFrame:
                                                     "prediction")
 
 
-def classification_report_of(scored: DataFrame, model: str, split: str = "split") -> DataFrame:
-    """``(model, split, metric, value)`` from scored rows with label, prediction and raw_score."""
+def classification_report_of(scored: DataFrame, model: str, split: str = "split",
+                             score: str = "raw_score") -> DataFrame:
+    """``(model, split, metric, value)`` from scored rows with label, prediction and a ranking score."""
     m = classification_metrics(scored, "label", "prediction", [split])
-    auc = roc_auc(scored, "label", "raw_score", [split]).withColumnRenamed("auc", "roc_auc")
+    auc = roc_auc(scored, "label", score, [split]).withColumnRenamed("auc", "roc_auc")
     wide = m.join(auc, split, "full").withColumn("model", F.lit(model))
     return metrics_long(wide, ["model", split], CLASSIFICATION_METRICS)
 
@@ -204,7 +205,8 @@ def seed_quality_classification(spark: SparkSession, data_dir: str, seed: int =
     """From the raw sheet to train/test metrics of a logistic regression and a decision tree.
 
     Steps: cap all measurements at whole-table fences, label, stratified 75/25 split, standardise
-    the six features on train, fit both models on train, score both sides, evaluate.
+    the six features on train, fit both models on train, score both sides, evaluate.  AUC ranks
+    logistic-regression rows by the raw margin and tree rows by the leaf's positive share.
     """
     raw = read_seeds(spark, data_dir)
     capped = cap_outliers(raw, MEASUREMENTS, fences=iqr_fences(raw, MEASUREMENTS))
@@ -217,8 +219,11 @@ def seed_quality_classification(spark: SparkSession, data_dir: str, seed: int =
         scaled_train = scaled.where(F.col("split") == "train")
         lr = score_classifier(logistic_classifier(scaled_train, MODEL_FEATURES, "label"), scaled)
         dt = score_classifier(tree_classifier(scaled_train, MODEL_FEATURES, "label", seed), scaled)
-        report = classification_report_of(lr, "logistic_regression").unionByName(
-            classification_report_of(dt, "decision_tree")
+        # The logistic model ranks by its raw margin (the same order as its probability).  The tree
+        # ranks by its leaf's share of positive train rows: its raw output, the positive count of
+        # the leaf, mixes leaf size with leaf purity and ranks seeds poorly on larger tables.
+        report = classification_report_of(lr, "logistic_regression", score="raw_score").unionByName(
+            classification_report_of(dt, "decision_tree", score="probability")
         )
         return materialize_small(report)
     finally:
