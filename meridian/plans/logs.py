@@ -89,3 +89,15 @@ TOP_IPS_IN_PERIOD_SQL = f"""
 SELECT '9-17' AS time_period, ip FROM (
   SELECT ip, COUNT(*) AS n FROM ({PARSE_ACCESS_LOG_SQL})
   WHERE CAST(hour AS INT) >= 9 AND CAST(hour AS INT) < 17 GROUP BY ip ORDER BY n DESC, ip LIMIT 5)"""
+
+# Hits per calendar hour (UTC) and address, for lines that also carry a valid bracketed UTC time.
+HOURLY_WINDOW_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT regexp_extract(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}', 1) AS ip,
+         try_strptime(regexp_extract(line, '\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\]', 1),
+                      '%d/%b/%Y:%H:%M:%S') AS ts
+  FROM access_log
+  WHERE regexp_matches(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?\d{4}:(\d{2}):\d{2}')
+    AND regexp_matches(line, '\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\]'))
+SELECT date_trunc('hour', ts) AS window_start, ip, COUNT(*) AS count FROM t WHERE ts IS NOT NULL
+GROUP BY 1, 2"""

@@ -85,15 +85,14 @@ def parse_access_log(lines: DataFrame, col: str = "line") -> DataFrame:
     )
 
 
-# The bracketed request time of a log line: [dd/Mon/yyyy:HH:mm:ss +zone].
-REQUEST_TIME_PATTERN = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\]"
+# The bracketed request time of a log line in UTC: [dd/Mon/yyyy:HH:mm:ss +0000].
+REQUEST_TIME_PATTERN = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\]"
 
 
 def request_time(col: str = "line"):
-    """The first bracketed request time as a UTC timestamp, or null when absent or not a real date."""
+    """The bracketed UTC request time as a timestamp, or null when absent or not a real date."""
     text = F.regexp_extract(col, REQUEST_TIME_PATTERN, 1)
-    zone = F.regexp_extract(col, REQUEST_TIME_PATTERN, 2)
     return F.when(
         F.col(col).rlike(REQUEST_TIME_PATTERN),
-        F.try_to_timestamp(F.concat(text, F.lit(" "), zone), F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
+        F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
     )

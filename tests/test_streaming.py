@@ -87,3 +87,11 @@ def test_top_ips_stream_matches_batch(spark, sf_odd):
 
     assert_same_rows(jobs.streaming_top_ips_per_hour(spark, sf_odd).collect(),
                      logs.top_ips_per_hour(spark, sf_odd).collect())
+
+
+def test_hourly_window_stream_matches_reference(spark, sf_odd, sf_small):
+    from meridian.plans import logs
+    from tests.oracle import compare
+
+    for d in (sf_odd, sf_small):
+        compare(jobs.streaming_hourly_ip_counts(spark, d), logs.HOURLY_WINDOW_COUNTS_SQL, d)
