@@ -138,3 +138,14 @@ def test_a_hot_group_is_spread_over_many_sort_partitions(spark):
     assert parts >= 3
     numbered = number_rows(hot, ["v"], ["g"]).where(F.col("g") == "hot")
     assert sorted(r.position for r in numbered.select("position").collect()) == list(range(1, 10001))
+
+
+def test_band_walk_reports_brackets_that_miss():
+    from meridian.operators.quantiles import _walk_bands
+
+    rows = [{"column": "v", "p": 0, "value": 5.0, "w": 2}, {"column": "v", "p": 0, "value": 6.0, "w": 1}]
+    assert _walk_bands(rows, {("v", 0): 2.0}) == {("v", 0): 5.0}
+    assert _walk_bands(rows, {("v", 0): 3.0}) == {("v", 0): 6.0}
+    # a band that starts above the quantile, or ends below it, finds nothing
+    assert _walk_bands(rows, {("v", 0): 0.0}) == {}
+    assert _walk_bands(rows, {("v", 0): 4.0}) == {}
