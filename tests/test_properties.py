@@ -149,3 +149,12 @@ def test_band_walk_reports_brackets_that_miss():
     # a band that starts above the quantile, or ends below it, finds nothing
     assert _walk_bands(rows, {("v", 0): 0.0}) == {}
     assert _walk_bands(rows, {("v", 0): 4.0}) == {}
+
+
+def test_fallback_when_every_band_misses(spark, monkeypatch):
+    import meridian.operators.quantiles as quantiles
+
+    monkeypatch.setattr(quantiles, "_walk_bands", lambda counts, remaining: {})
+    values = [float(v) for v in range(-20, 37)] + [3.0] * 9
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+    _check_quantiles(quantiles.exact_quantiles(df, ["v"]).collect(), values)
