@@ -158,3 +158,11 @@ def test_fallback_when_every_band_misses(spark, monkeypatch):
     values = [float(v) for v in range(-20, 37)] + [3.0] * 9
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
     _check_quantiles(quantiles.exact_quantiles(df, ["v"]).collect(), values)
+
+
+def test_null_groups_are_numbered_too(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), (None, 2)], "g string, v int")
+    got = sorted(((r.g, r.v, r.position) for r in number_rows(df, ["v"], ["g"]).collect()), key=str)
+    assert got == sorted([(None, 1, 1), (None, 2, 2), (None, 3, 3), ("a", 2, 1)], key=str)
+    totals = sorted((r.g, r.v, r.c) for r in running_total(df, "v", ["v"], ["g"], name="c").collect() if r.g is None)
+    assert totals == [(None, 1, 1), (None, 2, 3), (None, 3, 6)]
