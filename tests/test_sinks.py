@@ -105,3 +105,17 @@ def test_sorted_join_job_writes_each_movie_together_in_position_order(spark, sf_
     assert len(runs) == len(set(keys))
     for rows in ratings.values():
         assert rows == sorted(rows)
+
+
+def test_six_hour_export_round_trips_every_feature_row_once(spark, sf_odd, scratch):
+    from meridian.plans import sales
+    from tests.oracle import assert_same_rows
+
+    out = sales.run_six_hour_feature_export(spark, sf_odd, f"{scratch}/export")
+    features = sales.six_hour_features(spark, sf_odd)
+    assert_same_rows(out.drop("split").collect(), features.collect())
+    assert {r.split for r in out.select("split").distinct().collect()} <= {"train", "test"}
+    again = sales.run_six_hour_feature_export(spark, sf_odd, f"{scratch}/export2")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
+    with pytest.raises(Exception):
+        sales.run_six_hour_feature_export(spark, sf_odd, f"{scratch}/export")
