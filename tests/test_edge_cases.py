@@ -16,6 +16,7 @@ from meridian.sources import records
 
 
 def lines(spark, values):
+    """A one-column table of text lines."""
     return spark.createDataFrame([(v,) for v in values], "line string")
 
 
@@ -212,3 +213,43 @@ def test_fitted_state_is_bounded(spark):
         fit_string_index(df, ["x"], max_categories=10)
     with pytest.raises(ValueError):
         profile.density_curve(df, "v", "x", max_groups=10)
+
+
+# Catalogue and rating lines below are made up for the tests.
+MOVIE_LINE = "11,Made Up Title (1999),Comedy|Drama,en,83"
+RATING_LINES = ["501,11,4.5,2024-11-23,18-24,Tablet,Europe", "502,11,3.0,2024-11-24,25-34,TV,Asia"]
+
+
+def test_a_five_field_line_is_a_movie_keyed_by_its_first_field(spark):
+    r = records.route_records(lines(spark, [MOVIE_LINE])).collect()[0]
+    assert (r.kind, r.key, len(r.fields)) == ("movie", "11", 5)
+
+
+def test_a_seven_field_line_is_a_rating_keyed_by_its_second_field(spark):
+    r = records.route_records(lines(spark, [RATING_LINES[0]])).collect()[0]
+    assert (r.kind, r.key, len(r.fields)) == ("rating", "11", 7)
+
+
+def test_one_movie_with_two_ratings_gives_two_ten_field_rows(spark):
+    got = movies.movie_rating_join_of(lines(spark, [MOVIE_LINE]), lines(spark, RATING_LINES)).collect()
+    assert len(got) == 2
+    assert sorted(tuple(r)[1:] for r in got) == [
+        ("Made Up Title (1999)", "Comedy|Drama", "en", "83", "501", "4.5", "2024-11-23", "18-24", "Tablet", "Europe"),
+        ("Made Up Title (1999)", "Comedy|Drama", "en", "83", "502", "3.0", "2024-11-24", "25-34", "TV", "Asia"),
+    ]
+
+
+def test_a_rating_without_its_movie_gives_nothing(spark):
+    assert movies.movie_rating_join_of(lines(spark, []), lines(spark, RATING_LINES)).count() == 0
+
+
+def test_a_movie_without_ratings_gives_nothing(spark):
+    assert movies.movie_rating_join_of(lines(spark, [MOVIE_LINE]), lines(spark, [])).count() == 0
+
+
+def test_word_counts_and_top_two_on_one_word_lines(spark):
+    words = ["hello", "hadoop", "hello", "mapreduce", "world", "hadoop", "hello", "world", "mapreduce"]
+    df = lines(spark, words)
+    counts = {r.word: r["count"] for r in text.word_count_normalized_of(df).collect()}
+    assert counts == {"hello": 3, "hadoop": 2, "mapreduce": 2, "world": 2}
+    assert [(r.word, r["count"]) for r in text.top_words_of(df, 2).collect()] == [("hello", 3), ("hadoop", 2)]
