@@ -14,7 +14,7 @@ from meridian.operators.clean import cap_outliers, impute_median, outlier_rows,
 from meridian.operators.features import fit_minmax, fit_string_index, one_hot, product_feature
 from meridian.operators.metrics import metrics_long, regression_metrics
 from meridian.operators.models import linear_regressor, score_regressor, tree_regressor
-from meridian.operators.quantiles import approx_quantiles, exact_quantiles
+from meridian.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
 from meridian.operators.relational import materialize_small
 from meridian.plans import reference_sql as _ref
 from meridian.operators.split import bucketize, equal_width_edges, stratified_split
@@ -212,8 +212,11 @@ def clean_gems(df: DataFrame) -> DataFrame:
     Each step's statistics are taken over the whole table as it stands after the previous step.
     """
     imputed = impute_median(df, ["depth"])
-    replaced = replace_outliers(imputed, ["x", "y", "z", "table_pct"])
-    capped = cap_outliers(replaced, ["carat", "depth"])
+    # Replacing x, y, z and table values leaves carat and depth alone, so the capping fences of the
+    # third step equal those of the imputed table: one quantile job serves both steps.
+    fences = iqr_fences(imputed, ["x", "y", "z", "table_pct", "carat", "depth"])
+    replaced = replace_outliers(imputed, ["x", "y", "z", "table_pct"], fences=fences)
+    capped = cap_outliers(replaced, ["carat", "depth"], fences=fences)
     return with_volume(capped)
 
 
