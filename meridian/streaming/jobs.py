@@ -116,8 +116,11 @@ def streaming_top_ips_per_hour(spark: SparkSession, data_dir: str, k: int = 5) -
 def streaming_movie_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving as a stream, enriched with the fixed movie catalogue."""
     stream = _table_stream(spark, data_dir, "rating_lines")
-    # the catalogue is fixed: de-duplicate it once and keep it cached for every micro-batch
+    # the catalogue is fixed: de-duplicate it once and keep it cached for every micro-batch; counting
+    # it materialises the cache, so the planner sees its real size when it picks the join (micro-batches
+    # are planned without adaptive execution)
     catalogue = catalogue_of(spark.read.parquet(table_path(data_dir, "movie_lines")).select("line")).persist()
+    catalogue.count()
     try:
         base = work_folder(spark, "streaming-movie-rating-join")
         run_until_caught_up(append_rows(enriched_ratings(stream, catalogue), f"{base}/result", f"{base}/checkpoint"))
