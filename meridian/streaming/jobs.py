@@ -164,11 +164,17 @@ def start_hourly_ip_counts(spark: SparkSession, source: str, result: str, checkp
                            watermark: str | None = None):
     """Hits per calendar hour and address over log files arriving in ``source``.
 
-    Without ``watermark`` late lines always count and every hour stays in the state; a watermark
-    such as ``"6 hours"`` bounds the state by finalising older hours.
+    Without ``watermark`` late lines always count, every hour stays in the state and the result
+    table is republished with all hours after each micro-batch.  With a watermark such as
+    ``"6 hours"`` an hour is finalised once the newest time seen is that far past its end: it is then
+    appended to the result exactly once and dropped from the state, which stays bounded; lines later
+    than the watermark are not counted.
     """
     lines = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    return _start_totals(hourly_window_counts(lines, watermark), result, checkpoint, available_now)
+    counts = hourly_window_counts(lines, watermark)
+    if watermark:
+        return append_rows(counts, result, checkpoint, available_now)
+    return _start_totals(counts, result, checkpoint, available_now)
 
 
 def start_top_ips_per_hour(spark: SparkSession, source: str, result: str, checkpoint: str, schema,

@@ -95,3 +95,23 @@ def test_hourly_window_stream_matches_reference(spark, sf_odd, sf_small):
 
     for d in (sf_odd, sf_small):
         compare(jobs.streaming_hourly_ip_counts(spark, d), logs.HOURLY_WINDOW_COUNTS_SQL, d)
+
+
+def test_hourly_windows_with_a_watermark_append_finalised_hours_once(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    # made-up log lines for the test: hours 01, 02 and 05 of one day
+    schema = StructType([StructField("line", StringType())])
+    rows = [f"10.0.0.{i % 3} - - [05/Mar/2024:{h}:{m:02d}:00 +0000] \"GET / HTTP/1.1\" 200 1"
+            for i, (h, m) in enumerate([("01", 5), ("01", 9), ("02", 0), ("01", 30), ("05", 1)])]
+    source = f"{scratch}/source"
+    for i, line in enumerate(rows):
+        spark.createDataFrame([(line,)], schema).coalesce(1).write.parquet(f"{source}/part-{i}")
+    result, checkpoint = f"{scratch}/result", f"{scratch}/checkpoint"
+    jobs.start_hourly_ip_counts(spark, f"{source}/*", result, checkpoint, schema, max_files_per_trigger=1,
+                                watermark="1 hour").awaitTermination()
+    jobs.start_hourly_ip_counts(spark, f"{source}/*", result, checkpoint, schema, max_files_per_trigger=1,
+                                watermark="1 hour").awaitTermination()
+    got = sorted((r.window_start.hour, r.ip, r["count"]) for r in spark.read.parquet(result).collect())
+    # hours 01 and 02 end more than an hour before 05:01 and are final; hour 05 is still open
+    assert got == [(1, "10.0.0.0", 2), (1, "10.0.0.1", 1), (2, "10.0.0.2", 1)]
