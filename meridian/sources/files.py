@@ -67,9 +67,25 @@ def keyed_text_sink(df: DataFrame, path: str, key: str, values: Sequence[str], a
 
 
 def partitioned_sink(df: DataFrame, path: str, by: str, n: int = 5, order: Sequence[str] = (),
-                     fmt: str = "csv", mode: str = "errorifexists") -> None:
-    """Write ``n`` output partitions hashed on ``by`` so each key's rows stay in one partition,
-    sorted inside each partition by ``by`` then ``order``."""
+                     fmt: str = "csv", mode: str = "errorifexists", files_per_key: int | None = None) -> None:
+    """Write rows grouped by the key ``by``.
+
+    By default: ``n`` output partitions hashed on ``by``, so each key's rows stay in one partition,
+    sorted inside each partition by ``by`` then ``order``.  With ``files_per_key``, every key gets a
+    folder of its own (``by=value``) holding up to that many files, spread by a hash of the row; a
+    key holding a large share of the rows is then written by several tasks instead of one.
+    """
+    if files_per_key:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
+        # an explicit partition count keeps adaptive execution from merging the salted partitions
+        parts = max(files_per_key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        out = (df.withColumn("_m_salt", salt).repartition(parts, F.col(by), F.col("_m_salt"))
+               .sortWithinPartitions(by, *order).drop("_m_salt"))
+        if fmt == "csv":
+            _csv_writer(out, mode, CSV_NULL).partitionBy(by).csv(path)
+        else:
+            out.write.mode(mode).format(fmt).partitionBy(by).save(path)
+        return
     out = df.repartition(n, F.col(by)).sortWithinPartitions(by, *order)
     if fmt == "csv":
         _csv_writer(out, mode, CSV_NULL).csv(path)

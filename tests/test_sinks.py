@@ -119,3 +119,15 @@ def test_six_hour_export_round_trips_every_feature_row_once(spark, sf_odd, scrat
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
     with pytest.raises(Exception):
         sales.run_six_hour_feature_export(spark, sf_odd, f"{scratch}/export")
+
+
+def test_folder_per_key_spreads_a_hot_key_over_several_files(spark, scratch):
+    # one region holds a third of the rows
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 7).cast("string")).alias("region"),
+        F.col("id").alias("v"))
+    partitioned_sink(df, f"{scratch}/out", "region", order=["v"], files_per_key=4)
+    hot_files = [f for f in glob.glob(f"{scratch}/out/region=hot/*.csv") if os.path.getsize(f) > 0]
+    assert len(hot_files) >= 2
+    back = spark.read.option("header", True).schema("v long, region string").csv(f"{scratch}/out")
+    assert back.count() == 3000 and back.where("region = 'hot'").count() == 1000
