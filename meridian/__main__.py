@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     args = _parser().parse_args(argv)
     if args.job == "top-ips-in-period":
         logs.parse_period(args.period)

@@ -84,6 +84,7 @@ class MinMaxScale:
 
 
 def fit_minmax(df: DataFrame, cols: Sequence[str]) -> MinMaxScale:
+    """Train minimum and maximum of each column, in one pass."""
     r = df.agg(*[F.min(F.col(c).cast("double")).alias(f"{c}__lo") for c in cols],
                *[F.max(F.col(c).cast("double")).alias(f"{c}__hi") for c in cols]).collect()[0]
     return MinMaxScale({c: (r[f"{c}__lo"], r[f"{c}__hi"]) for c in cols})
@@ -109,6 +110,7 @@ class StandardScale:
 
 
 def fit_standard(df: DataFrame, cols: Sequence[str]) -> StandardScale:
+    """Train mean and sample standard deviation of each column, in one pass."""
     r = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}__m") for c in cols],
                *[F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__s") for c in cols]).collect()[0]
     return StandardScale({c: (r[f"{c}__m"], r[f"{c}__s"]) for c in cols})

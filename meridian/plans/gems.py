@@ -30,6 +30,7 @@ REGRESSION_METRICS = ["rmse", "mse", "r2", "mae", "explained_variance"]
 
 
 def read_gems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gem price list of a data folder."""
     return read_table(spark, data_dir, GEMS)
 
 
@@ -39,6 +40,7 @@ def with_volume(df: DataFrame) -> DataFrame:
 
 
 def with_price_bin(df: DataFrame) -> DataFrame:
+    """Add the fixed-width price bin (0-9)."""
     return df.withColumn("price_bin", bucketize("price", PRICE_EDGES))
 
 
@@ -50,17 +52,20 @@ def binned_split(df: DataFrame, seed: int = 42) -> DataFrame:
 # ---------------------------------------------------------------- steps that take a prepared frame
 
 def category_index_of(df: DataFrame, split: str = "split") -> DataFrame:
+    """Train-fitted indices of cut, color and clarity for every listing."""
     index = fit_string_index(df.where(F.col(split) == "train"), CATEGORICAL)
     return df.select("gem_id", split, *[index.index(c).alias(f"{c}_index") for c in CATEGORICAL])
 
 
 def one_hot_of(df: DataFrame, split: str = "split") -> DataFrame:
+    """Train-fitted one-hot lists of cut, color and clarity (last category dropped)."""
     index = fit_string_index(df.where(F.col(split) == "train"), CATEGORICAL)
     return df.select("gem_id", split,
                      *[one_hot(index.index(c), index.size(c)).alias(f"{c}_vec") for c in CATEGORICAL])
 
 
 def minmax_scaling_of(df: DataFrame, split: str = "split") -> DataFrame:
+    """Carat, depth, table and volume scaled with the train side's minimum and maximum."""
     vol = with_volume(df)
     scaler = fit_minmax(vol.where(F.col(split) == "train"), SCALED)
     return vol.select("gem_id", split, *[scaler.scaled(c).alias(c) for c in SCALED])
@@ -91,6 +96,7 @@ def model_comparison_of(df: DataFrame, split: str = "split") -> DataFrame:
 
 
 def density_of(df: DataFrame, split: str = "split", points: int = 200) -> DataFrame:
+    """Gaussian kernel density of price per side of the split."""
     return profile.density_curve(df, "price", split, points)
 
 

@@ -35,10 +35,12 @@ def hour_range_filter(hits: DataFrame, period: str, hour: str = "hour") -> DataF
 
 
 def hourly_ip_counts_of(hits: DataFrame) -> DataFrame:
+    """Hits per (hour, ip) of parsed log rows."""
     return hits.groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_ips_per_hour_of(hits: DataFrame, k: int = 5) -> DataFrame:
+    """The k busiest addresses per hour of day, ties by address text."""
     counts = hourly_ip_counts_of(hits)
     return top_k_per_group(counts, ["hour"], [F.desc("count"), F.asc("ip")], k)
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 
 def quote(name: str) -> str:
+    """A double-quoted SQL identifier."""
     return '"' + name.replace('"', '""') + '"'
 
 
@@ -44,6 +45,7 @@ def fence_value(table: str, cols: Sequence[str], col: str, field: str) -> str:
 
 
 def select_all(table_cols: Sequence[str], replaced: dict[str, str]) -> str:
+    """A select list of the table's columns with some replaced by expressions."""
     return ", ".join(f"{replaced[c]} AS {quote(c)}" if c in replaced else quote(c) for c in table_cols)
 
 

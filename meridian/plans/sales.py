@@ -61,29 +61,35 @@ def parsed_sales(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- generic reports over a sales frame
 
 def revenue_by_location_of(sales: DataFrame) -> DataFrame:
+    """Total revenue per customer location of a sales frame."""
     return grouped_total(sales, ["customer_location"], "total_amount", "total_revenue")
 
 
 def monthly_spending_of(parsed: DataFrame) -> DataFrame:
+    """Total spending per (year, month) of a parsed sales frame."""
     return grouped_total(parsed, ["year", "month"], "total_amount", "monthly_spending")
 
 
 def top_customers_of(sales: DataFrame, k: int = 10, name: str = "total_transaction_value") -> DataFrame:
+    """The k customers with the highest total, ties by customer id."""
     totals = grouped_total(sales, ["customer_id"], "total_amount", name)
     return top_k(totals, [F.desc_nulls_last(name), F.asc("customer_id")], k)
 
 
 def top_locations_of(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The k locations with the highest revenue, ties by location text."""
     totals = revenue_by_location_of(sales)
     return top_k(totals, [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_location")], k)
 
 
 def popular_categories_of(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The k categories with the most rows, ties by category text."""
     counts = sales.groupBy("product_category").agg(F.count(F.lit(1)).alias("total_sales"))
     return top_k(counts, [F.desc("total_sales"), F.asc_nulls_last("product_category")], k)
 
 
 def payment_method_usage_of(sales: DataFrame) -> DataFrame:
+    """Rows and revenue per payment method, highest revenue first."""
     usage = sales.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("total_transactions"), money_sum("total_amount").alias("total_revenue")
     )

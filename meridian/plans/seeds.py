@@ -71,6 +71,7 @@ SHEET = "Seeds"
 
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seed sheet of a data folder."""
     return read_table(spark, data_dir, SEEDS)
 
 
@@ -80,6 +81,7 @@ def binary_label(col: str = "class", positive: str = POSITIVE_CLASS) -> Column:
 
 
 def with_label(df: DataFrame) -> DataFrame:
+    """Add the binary quality label."""
     return df.withColumn("label", binary_label())
 
 

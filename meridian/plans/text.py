@@ -33,14 +33,17 @@ def count_words(words: DataFrame) -> DataFrame:
 
 
 def word_count_normalized_of(lines: DataFrame) -> DataFrame:
+    """Normalised word counts of a frame of text lines."""
     return count_words(words_normalized(lines))
 
 
 def word_count_raw_of(lines: DataFrame) -> DataFrame:
+    """Raw token counts of a frame of text lines."""
     return count_words(words_raw(lines))
 
 
 def top_words_of(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The k most frequent normalised words, ties by word."""
     return top_k(word_count_normalized_of(lines), [F.desc("count"), F.asc("word")], k)
 
 

@@ -33,14 +33,17 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int
 # ---------------------------------------------------------------- streaming plans (stream -> stream)
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Normalised word counts of a stream of text lines."""
     return text.word_count_normalized_of(lines)
 
 
 def location_revenue(sales_rows: DataFrame) -> DataFrame:
+    """Revenue per customer location of a stream of sales rows."""
     return sales_rows.groupBy("customer_location").agg(money_sum("total_amount").alias("total_revenue"))
 
 
 def six_hour_features(sales_rows: DataFrame) -> DataFrame:
+    """Six-hour, per-location features of a stream of sales rows."""
     return sales.six_hour_features_of(with_sales_time_parts(sales_rows, "txn_time"))
 
 
@@ -59,6 +62,7 @@ def hourly_window_counts(lines: DataFrame, watermark: str | None = None) -> Data
 
 
 def hour_of_day_counts(lines: DataFrame) -> DataFrame:
+    """Hits per (hour of day, ip) of a stream of log lines."""
     return logs.hourly_ip_counts_of(records.parse_access_log(lines))
 
 
