@@ -166,3 +166,18 @@ def test_null_groups_are_numbered_too(spark):
     assert got == sorted([(None, 1, 1), (None, 2, 2), (None, 3, 3), ("a", 2, 1)], key=str)
     totals = sorted((r.g, r.v, r.c) for r in running_total(df, "v", ["v"], ["g"], name="c").collect() if r.g is None)
     assert totals == [(None, 1, 1), (None, 2, 3), (None, 3, 6)]
+
+
+def test_results_survive_repartitioning(spark, sf_odd):
+    from meridian.plans import sales
+    from tests.oracle import assert_same_rows
+
+    corpus = spark.read.parquet(f"{sf_odd}/corpus_lines.parquet")
+    rows = spark.read.parquet(f"{sf_odd}/online_transactions.parquet")
+    for parts in (1, 7):
+        assert_same_rows(text.word_count_normalized_of(corpus.repartition(parts)).collect(),
+                         text.word_count_normalized_of(corpus).collect())
+        assert_same_rows(sales.revenue_by_location_of(rows.repartition(parts)).collect(),
+                         sales.revenue_by_location_of(rows).collect(), digits=17)
+        assert_same_rows(text.sorted_lines_of(corpus.repartition(parts)).collect(),
+                         text.sorted_lines_of(corpus).collect())
