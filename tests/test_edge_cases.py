@@ -253,3 +253,14 @@ def test_word_counts_and_top_two_on_one_word_lines(spark):
     counts = {r.word: r["count"] for r in text.word_count_normalized_of(df).collect()}
     assert counts == {"hello": 3, "hadoop": 2, "mapreduce": 2, "world": 2}
     assert [(r.word, r["count"]) for r in text.top_words_of(df, 2).collect()] == [("hello", 3), ("hadoop", 2)]
+
+
+def test_split_audit_keeps_every_side_and_class(spark):
+    from meridian.operators.split import split_audit
+
+    df = spark.createDataFrame([("train", "a"), ("train", "b"), ("test", "a"), (None, "a"), ("train", None)],
+                               "split string, class string")
+    got = sorted(((r.split, r["class"], r.rows, r.split_rows, r.total_rows) for r in split_audit(df, "class").collect()),
+                 key=str)
+    assert got == sorted([("train", "a", 1, 3, 5), ("train", "b", 1, 3, 5), ("train", None, 1, 3, 5),
+                          ("test", "a", 1, 1, 5), (None, "a", 1, 1, 5)], key=str)
