@@ -88,8 +88,14 @@ def regression_metrics(
     """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     if by:
-        # one row per group; the planner broadcasts it when it is small, as it is for splits
-        joined = df.join(df.groupBy(*by).agg(F.avg(y).alias("_m")), list(by))
+        # one row per group; the planner broadcasts it when it is small, as it is for splits.  The
+        # join is null-safe so that rows of a null group keep their group's mean.
+        means = df.groupBy(*[F.col(c).alias(f"_m_by_{c}") for c in by]).agg(F.avg(y).alias("_m"))
+        cond = None
+        for c in by:
+            eq = F.col(c).eqNullSafe(F.col(f"_m_by_{c}"))
+            cond = eq if cond is None else cond & eq
+        joined = df.join(means, cond).drop(*[f"_m_by_{c}" for c in by])
     else:
         joined = df.withColumn("_m", df.select(F.avg(y)).scalar())
     m = F.col("_m")

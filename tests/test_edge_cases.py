@@ -264,3 +264,13 @@ def test_split_audit_keeps_every_side_and_class(spark):
                  key=str)
     assert got == sorted([("train", "a", 1, 3, 5), ("train", "b", 1, 3, 5), ("train", None, 1, 3, 5),
                           ("test", "a", 1, 1, 5), (None, "a", 1, 1, 5)], key=str)
+
+
+def test_regression_metrics_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0, 2.0), (None, 3.0, 3.0), ("s", 1.0, 1.0), ("s", 2.0, 2.0)],
+                               "split string, label double, prediction double")
+    got = {r.split: r for r in metrics.regression_metrics(df).collect()}
+    assert set(got) == {None, "s"}
+    # labels 1, 3 (mean 2), predictions 2, 3: squared errors 1, 0; (prediction - mean)^2 0, 1
+    assert got[None].mse == 0.5 and got[None].explained_variance == 0.5 and got[None].r2 == 0.5
+    assert got["s"].mse == 0.0 and got["s"].r2 == 1.0
