@@ -138,7 +138,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     # classes that share a band with another one make up families
     banded = classes.select("same", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("same").alias("b"), F.max("same").alias("top")).where("b < top")
-    families = components(banded.join(pivots, "band").where("same > b").select(F.col("same").alias("a"), "b").distinct())
+    met = banded.join(pivots, "band").where("same > b").groupBy("same").agg(F.array_sort(F.collect_set("b")).alias("met"))
+    # a class is linked to the lowest class that it met, and that one to the others: members of a large family share these links
+    links = met.select(F.explode(F.transform("met", lambda b, k: F.struct(F.when(k == 0, F.col("same")).otherwise(b).alias("a"), F.col("met")[0].alias("b")))).alias("link"))
+    families = components(links.select("link.*").distinct())
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = (
         families.join(sizes, "component").join(classes.select(F.col("same").alias("node"), "text_hash"), "node")
