@@ -125,7 +125,7 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
     found = texts.where(F.octet_length("text") >= LENGTH).select("text_hash", anchored("text").alias("anchors")).checkpoint()
     places = found.select("text_hash", F.inline("anchors"))
     contexts = places.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("text_hash"))
-    grams = contexts.groupBy("gram").agg(F.sum("n").alias("total")).where("total > 1").select("gram")
+    grams = contexts.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("different")).where("total > 1")
     repeated = contexts.join(grams, "gram").checkpoint()
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +145,13 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
                 kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["gram", "context", "many", "left", "right"])
 
-    wanted = repeated.groupBy("text_hash").agg(F.collect_list(F.struct("context", "n")).alias("wanted"))
+    sorted_out = repeated.where("different > 1")
+    wanted = sorted_out.groupBy("text_hash").agg(F.collect_list(F.struct("context", "n")).alias("wanted"))
     pieces = (
         texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("text", "wanted")
         .mapInArrow(cut_out, "gram long, context long, many boolean, left binary, right binary")
     )
-    bins = repeated.count() // batch + 1
+    bins = sorted_out.count() // batch + 1
 
     def compare(table: pa.Table) -> pa.Table:
         windows = repeated_windows(table["left"].to_pylist(), table["right"].to_pylist(), table["many"].to_numpy())
@@ -160,6 +161,8 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
         pieces.withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(bins))).groupBy("bin")
         .applyInArrow(compare, "context long, covers array<int>").where(F.size("covers") > 0)
     )
+    # without another context to compare with, a repeated one is repeated as a whole: null stands for all its bytes
+    covered = covered.union(repeated.where("different = 1").select("context", F.lit(None).cast("array<int>")))
     by_text = (
         places.select("text_hash", "context").distinct().join(covered, "context")
         .groupBy("text_hash").agg(F.collect_list(F.struct("context", "covers")).alias("_covered"))
@@ -175,9 +178,10 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
                 at += len(part)
                 steps = np.zeros(len(data) + 1, np.int32)
                 if known:
-                    owner, place, _, _, _, context = anchors(part)
-                    for k, p, c in zip(owner.tolist(), place.tolist(), context.view(np.int64).tolist(), strict=True):
-                        for x, y in zip(*[iter(known.get((k, c), ()))] * 2, strict=True):
+                    owner, place, _, before, after, context = anchors(part)
+                    for k, p, b, a, c in zip(owner.tolist(), place.tolist(), before.tolist(), after.tolist(), context.view(np.int64).tolist(), strict=True):
+                        spans = known.get((k, c), ())
+                        for x, y in [(-b, a)] if spans is None else zip(*[iter(spans)] * 2, strict=True):
                             steps[p + x] += 1
                             steps[p + y] -= 1
                 gone = np.cumsum(steps[:-1]) > 0
