@@ -141,7 +141,7 @@ def _fit(items: Items, numbered: DataFrame, rank: int, common: float) -> None:
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", block: int = 256,
-    rank: int = 48, common: float = 0.005, cosine: float = 0.25, order: float = 0.6, answer: float = 0.6,
+    rank: int = 32, common: float = 0.002, cosine: float = 0.25, order: float = 0.6, answer: float = 0.6,
 ) -> DataFrame:
     """Documents that hold a benchmark item, with ``key``, ``item``, ``cosine``, ``order_share`` and ``answer_share``.
 
