@@ -75,7 +75,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: Seque
         F.sum("_neg").alias("_q"),
     )
     return per.select(
-        *by, F.try_divide(F.col("_u").cast("double"), (F.col("_p") * F.col("_q")).cast("double")).alias("auc")
+        *by, F.try_divide(F.col("_u").cast("double"), F.col("_p").cast("double") * F.col("_q").cast("double")).alias("auc")
     )
 
 

@@ -96,6 +96,17 @@ def payment_method_usage_of(sales: DataFrame) -> DataFrame:
     return usage.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("payment_method"))
 
 
+def growth_sql(current: str, previous: str) -> str:
+    """Growth in percent between two exact decimals, rounded once, half away from zero, to two decimals.
+
+    Whole numbers keep the quotient exact: a decimal division would round before the result is rounded.
+    """
+    change = f"(CAST({current} * 100 AS DECIMAL(20,0)) - CAST({previous} * 100 AS DECIMAL(20,0))) * 10000"
+    base = f"CAST({previous} * 100 AS DECIMAL(20,0))"
+    return (f"CASE WHEN {previous} <> 0 THEN SIGN({change}) * SIGN({base}) "
+            f"* ((2 * ABS({change}) + ABS({base})) DIV (2 * ABS({base}))) / 100D END")
+
+
 def month_over_month_growth_of(parsed: DataFrame) -> DataFrame:
     """Monthly revenue, the previous month present in the data, and growth in percent.
 
@@ -109,9 +120,7 @@ def month_over_month_growth_of(parsed: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy(F.col("year").isNull()).orderBy("year", "month")
     prev = F.lag("_rev").over(w)
-    growth = F.when(
-        F.col("_prev") != 0, F.round((F.col("_rev") - F.col("_prev")) * F.lit(100) / F.col("_prev"), 2)
-    )
+    growth = F.expr(growth_sql("_rev", "_prev"))
     return (
         monthly.withColumn("_prev", prev)
         .select(
@@ -243,13 +252,13 @@ SALES_SQL_REPORTS = {
         SELECT customer_location AS label, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS amount
         FROM sales_data GROUP BY customer_location
         ORDER BY amount DESC NULLS LAST, label ASC NULLS LAST LIMIT 5""",
-    "month_over_month_growth": """
+    "month_over_month_growth": f"""
         WITH m AS (SELECT year, month, SUM(CAST(total_amount AS DECIMAL(18,2))) AS rev
                    FROM sales_data GROUP BY year, month),
              d AS (SELECT year, month, rev, LAG(rev) OVER (PARTITION BY year IS NULL ORDER BY year, month) AS prev
                    FROM m)
         SELECT year, month, CAST(rev AS DOUBLE) AS amount, CAST(prev AS DOUBLE) AS previous_amount,
-               CAST(CASE WHEN prev <> 0 THEN ROUND((rev - prev) * 100 / prev, 2) END AS DOUBLE) AS growth_pct
+               CAST({growth_sql('rev', 'prev')} AS DOUBLE) AS growth_pct
         FROM d ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST""",
     "popular_categories": """
         SELECT product_category AS label, COUNT(*) AS n FROM sales_data GROUP BY product_category

@@ -221,11 +221,9 @@ def seed_quality_classification(spark: SparkSession, data_dir: str, seed: int =
         scaled_train = scaled.where(F.col("split") == "train")
         lr = score_classifier(logistic_classifier(scaled_train, MODEL_FEATURES, "label"), scaled)
         dt = score_classifier(tree_classifier(scaled_train, MODEL_FEATURES, "label", seed), scaled)
-        # The logistic model ranks by its raw margin (the same order as its probability).  The tree
-        # ranks by its leaf's share of positive train rows: its raw output, the positive count of
-        # the leaf, mixes leaf size with leaf purity and ranks seeds poorly on larger tables.
+        # both models are ranked by their raw scores: the margin, and the positive count of the leaf
         report = classification_report_of(lr, "logistic_regression", score="raw_score").unionByName(
-            classification_report_of(dt, "decision_tree", score="probability")
+            classification_report_of(dt, "decision_tree", score="raw_score")
         )
         return materialize_small(report)
     finally:

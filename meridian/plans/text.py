@@ -56,7 +56,7 @@ def grep_of(lines: DataFrame, pattern: str = "Hadoop") -> DataFrame:
 def sorted_lines_of(lines: DataFrame) -> DataFrame:
     """``(position, line)``: stripped lines in code-point order, numbered over the whole input."""
     stripped = lines.select(strip_text(F.col("line")).alias("line"))
-    return number_rows(stripped, ["line"], name="position").select("position", "line")
+    return number_rows(stripped, ["line"], name="position").select("position", "line").orderBy("position")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -26,7 +26,8 @@ def _schema(spark: SparkSession, data_dir: str, name: str):
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, data_dir, _schema(spark, data_dir, name), glob=f"{name}.parquet",
+    # a pattern, even one with a single match, lets a stream read both a file and a folder of part files
+    return file_stream(spark, f"{table_path(data_dir, name)[:-1]}[t]", _schema(spark, data_dir, name),
                        max_files_per_trigger=max_files)
 
 

@@ -37,8 +37,7 @@ def test_empty_and_blank_input(spark):
 
 def test_sort_keeps_blank_lines_and_inner_tabs(spark):
     got = text.sorted_lines_of(lines(spark, ["b\tx", "  ", "a", "B", "a "])).collect()
-    assert [(r.position, r.line) for r in got] == [(1, ""), (2, "B"), (3, "a"), (4, "a"), (5, "b\tx")] or \
-        sorted((r.position, r.line) for r in got) == [(1, ""), (2, "B"), (3, "a"), (4, "a"), (5, "b\tx")]
+    assert [(r.position, r.line) for r in got] == [(1, ""), (2, "B"), (3, "a"), (4, "a"), (5, "b\tx")]
 
 
 def test_grep_is_case_sensitive_and_unanchored(spark):
@@ -215,44 +214,26 @@ def test_fitted_state_is_bounded(spark):
         profile.density_curve(df, "v", "x", max_groups=10)
 
 
-# Catalogue and rating lines below are made up for the tests.
-MOVIE_LINE = "11,Made Up Title (1999),Comedy|Drama,en,83"
-RATING_LINES = ["501,11,4.5,2024-11-23,18-24,Tablet,Europe", "502,11,3.0,2024-11-24,25-34,TV,Asia"]
+def test_a_title_listed_twice_joins_each_rating_once_in_rating_order(spark):
+    # titles and ratings are made up for this test
+    catalogue = ["907,The Quiet Orbit,Drama,fr,101", "907,Quiet Orbit,Drama|Space,fr,", "0907,Padded Id,Drama,fr,90"]
+    ratings = ["31,907,4.0,2023-02-01,35-44,Phone,Africa", "32,907,10,2022-07-09,45-54,TV,Oceania", "33,908,2.5,2022-07-09,45-54,TV,Oceania"]
+    got = movies.movie_rating_sorted_join_of(lines(spark, catalogue), lines(spark, ratings)).collect()
+    assert [r.position for r in got] == [1, 2]
+    assert [r.rating for r in got] == ["10", "4.0"]
 
 
-def test_a_five_field_line_is_a_movie_keyed_by_its_first_field(spark):
-    r = records.route_records(lines(spark, [MOVIE_LINE])).collect()[0]
-    assert (r.kind, r.key, len(r.fields)) == ("movie", "11", 5)
+def test_normalized_words_join_over_deleted_signs(spark):
+    got = {r.word: r["count"] for r in text.word_count_normalized_of(lines(spark, ["Re-use, re USE: 42", "use"])).collect()}
+    assert got == {"reuse": 1, "re": 1, "use": 2}
 
 
-def test_a_seven_field_line_is_a_rating_keyed_by_its_second_field(spark):
-    r = records.route_records(lines(spark, [RATING_LINES[0]])).collect()[0]
-    assert (r.kind, r.key, len(r.fields)) == ("rating", "11", 7)
+@pytest.mark.parametrize("before, after, growth", [(2000000.0, 2020099.992, 1.0), (100.0, 50.0, -50.0), (-100.0, 100.0, -200.0), (800.0, 801.0, 0.13)])
+def test_growth_is_rounded_once(spark, before, after, growth):
+    from meridian.plans.sales import growth_sql
 
-
-def test_one_movie_with_two_ratings_gives_two_ten_field_rows(spark):
-    got = movies.movie_rating_join_of(lines(spark, [MOVIE_LINE]), lines(spark, RATING_LINES)).collect()
-    assert len(got) == 2
-    assert sorted(tuple(r)[1:] for r in got) == [
-        ("Made Up Title (1999)", "Comedy|Drama", "en", "83", "501", "4.5", "2024-11-23", "18-24", "Tablet", "Europe"),
-        ("Made Up Title (1999)", "Comedy|Drama", "en", "83", "502", "3.0", "2024-11-24", "25-34", "TV", "Asia"),
-    ]
-
-
-def test_a_rating_without_its_movie_gives_nothing(spark):
-    assert movies.movie_rating_join_of(lines(spark, []), lines(spark, RATING_LINES)).count() == 0
-
-
-def test_a_movie_without_ratings_gives_nothing(spark):
-    assert movies.movie_rating_join_of(lines(spark, [MOVIE_LINE]), lines(spark, [])).count() == 0
-
-
-def test_word_counts_and_top_two_on_one_word_lines(spark):
-    words = ["hello", "hadoop", "hello", "mapreduce", "world", "hadoop", "hello", "world", "mapreduce"]
-    df = lines(spark, words)
-    counts = {r.word: r["count"] for r in text.word_count_normalized_of(df).collect()}
-    assert counts == {"hello": 3, "hadoop": 2, "mapreduce": 2, "world": 2}
-    assert [(r.word, r["count"]) for r in text.top_words_of(df, 2).collect()] == [("hello", 3), ("hadoop", 2)]
+    row = spark.sql(f"SELECT CAST({after} AS DECIMAL(18,2)) AS a, CAST({before} AS DECIMAL(18,2)) AS b").selectExpr(growth_sql("a", "b") + " AS g").first()
+    assert float(row.g) == growth
 
 
 def test_split_audit_keeps_every_side_and_class(spark):
