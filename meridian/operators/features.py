@@ -1,8 +1,8 @@
 """Feature engineering with train-fitted state.
 
 Each ``fit_*`` function computes its state on the rows it is given (normally the train side) in one
-aggregate pass and returns a small fitted object whose ``transform`` is a pure column projection, so
-train and test are scored by the same fitted state and every row keeps its own features and label.
+aggregate pass and returns a fitted object whose ``transform`` adds columns, so train and test are
+scored by the same fitted state and every row keeps its own features and label.
 """
 
 from __future__ import annotations
@@ -13,55 +13,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.ordering import number_rows
+
 
 @dataclass(frozen=True)
 class StringIndex:
-    """Category -> index, most frequent first (ties by value in code-point order)."""
-
-    labels: dict[str, list]
+    """Category -> index, most frequent first (ties by value in code-point order).
 
-    def size(self, col: str) -> int:
-        return len(self.labels[col])
+    ``labels`` is a table ``(column, value, index)``; ``sizes`` the number of categories of each column.
+    """
 
-    def index(self, col: str) -> Column:
-        """Index as a double; values never seen when fitting (and null) get ``len(labels)``."""
-        labels = self.labels[col]
-        if not labels:
-            return F.lit(0.0)
-        lookup = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(float(i)))])
-        return F.coalesce(lookup[F.col(col)], F.lit(float(len(labels))))
+    labels: DataFrame
+    sizes: dict[str, int]
 
     def transform(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
-        return df.withColumns({f"{c}{suffix}": self.index(c) for c in self.labels})
-
-
-def fit_string_index(df: DataFrame, cols: Sequence[str], max_categories: int = 100_000) -> StringIndex:
-    """Count every category of every column in one pass and rank them.
-
-    The fitted labels are model state kept on the driver and inlined into the scoring expression,
-    so their number is bounded: more than ``max_categories`` in total is an error.
-    """
+        """Add each column's index as a double; null and values never seen when fitting get the number of categories."""
+        for c, size in self.sizes.items():
+            own = self.labels.where(F.col("column") == c).select(F.col("value").alias("_m_value"), F.col("index").alias("_m_index"))
+            df = (
+                df.join(own, F.col(c).cast("string") == F.col("_m_value"), "left")
+                .withColumn(f"{c}{suffix}", F.coalesce("_m_index", F.lit(float(size)))).drop("_m_value", "_m_index")
+            )
+        return df
+
+
+def fit_string_index(df: DataFrame, cols: Sequence[str]) -> StringIndex:
+    """Count every category of every column in one pass and rank them."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
     counts = (
-        df.select(F.inline(pairs))
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(max_categories + 1)
-        .collect()
+        df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    if len(counts) > max_categories:
-        raise ValueError(f"more than {max_categories} categories to index in {list(cols)}")
-    labels: dict[str, list] = {c: [] for c in cols}
-    for r in sorted(counts, key=lambda r: (r["column"], -r["n"], r["value"])):
-        labels[r["column"]].append(r["value"])
-    return StringIndex(labels)
+    ranked = number_rows(counts, [F.desc("n"), "value"], ["column"], name="position")
+    labels = ranked.select("column", "value", (F.col("position") - 1).cast("double").alias("index"))
+    sizes = {r["column"]: r["n"] for r in labels.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return StringIndex(labels, {c: sizes.get(c, 0) for c in cols})
 
 
 def one_hot(index: Column, categories: int) -> Column:
     """Indicator list of ``categories - 1`` doubles; the last category and unseen values are all zeros."""
-    return F.array(*[F.when(index == F.lit(float(i)), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(categories - 1)]) \
-        if categories > 1 else F.array().cast("array<double>")
+    if categories < 2:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(categories - 2)), lambda i: (index == i).cast("double"))
 
 
 @dataclass(frozen=True)

@@ -241,8 +241,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
     return counts.select("column", "bin", lower.alias("lower"), upper.alias("upper"), "count")
 
 
-def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin: int | None = None,
-                  max_groups: int = 1000) -> DataFrame:
+def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density of ``value`` for each group of ``by`` on a shared grid.
 
     Grid: ``points`` evenly spaced values from the overall minimum to maximum.  Bandwidth per group
@@ -251,41 +250,24 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 200, prebin:
     the partial aggregation then folds the grid contributions before any shuffle.  For a continuous
     column with very many distinct values, ``prebin`` rounds values to the centres of that many
     equal-width bins first, bounding the work at ``prebin * points`` kernel evaluations per group
-    (an approximation; the default is exact).
+    (an approximation; the default is exact).  Null groups and those of equal values have no curve.
     """
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()[0]
-    lo, hi = stats["lo"], stats["hi"]
-    groups = df.groupBy(by).agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s")).limit(max_groups + 1)
-    side = {r[by]: (r["n"], r["s"]) for r in groups.collect()}
-    if len(side) > max_groups:
-        raise ValueError(f"density curves are drawn for at most {max_groups} groups of {by}")
-    usable = {g: (n, s) for g, (n, s) in side.items() if n and s and s > 0}
-    if lo is None or not usable:
-        return df.sparkSession.createDataFrame([], f"{by} string, point int, x double, density double")
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    h_map = F.create_map(*[x for g, (n, s) in usable.items() for x in (F.lit(g), F.lit(s * n ** -0.2))])
-    n_map = F.create_map(*[x for g, (n, s) in usable.items() for x in (F.lit(g), F.lit(float(n)))])
     v = F.col(value).cast("double")
+    lo, hi = df.agg(F.coalesce(F.min(v), F.lit(0.0)), F.coalesce(F.max(v), F.lit(0.0))).first()
+    step = (hi - lo) / (points - 1) if points > 1 else 0.0
+    groups = (
+        df.groupBy(by).agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s")).where("_s > 0")
+        .select(by, "_n", (F.col("_s") * F.pow("_n", F.lit(-0.2))).alias("_h"))
+    )
     if prebin and hi > lo:
         width = (hi - lo) / prebin
-        v = F.lit(float(lo)) + (F.least(F.floor((v - F.lit(float(lo))) / F.lit(width)), F.lit(prebin - 1)) + 0.5) * F.lit(width)
-    distinct = (
-        df.where(F.col(value).isNotNull() & F.col(by).isin(list(usable)))
-        .groupBy(by, v.alias(value))
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    h = h_map[F.col(by)]
-    x = F.lit(float(lo)) + F.col("point").cast("double") * F.lit(step)
-    z = (x - F.col(value).cast("double")) / h
+        v = F.lit(lo) + (F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(prebin - 1)) + 0.5) * F.lit(width)
+    distinct = df.where(F.col(value).isNotNull()).groupBy(by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
+    z = (x - F.col("_v")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-(z * z) / F.lit(2.0)) / F.lit(math.sqrt(2 * math.pi))
     return (
-        distinct.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy(by, "point")
-        .agg(F.sum(kernel).alias("_k"))
-        .select(
-            F.col(by),
-            F.col("point"),
-            x.alias("x"),
-            (F.col("_k") / (n_map[F.col(by)] * h_map[F.col(by)])).alias("density"),
-        )
+        distinct.join(groups, by).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .groupBy(by, "point", "_n", "_h").agg(F.sum(kernel).alias("_k"))
+        .select(by, "point", x.alias("x"), (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"))
     )

@@ -6,6 +6,7 @@ changes them; encoders, scalers and models are fitted on the train side only and
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +55,15 @@ def binned_split(df: DataFrame, seed: int = 42) -> DataFrame:
 def category_index_of(df: DataFrame, split: str = "split") -> DataFrame:
     """Train-fitted indices of cut, color and clarity for every listing."""
     index = fit_string_index(df.where(F.col(split) == "train"), CATEGORICAL)
-    return df.select("gem_id", split, *[index.index(c).alias(f"{c}_index") for c in CATEGORICAL])
+    return index.transform(df).select("gem_id", split, *[f"{c}_index" for c in CATEGORICAL])
 
 
 def one_hot_of(df: DataFrame, split: str = "split") -> DataFrame:
     """Train-fitted one-hot lists of cut, color and clarity (last category dropped)."""
     index = fit_string_index(df.where(F.col(split) == "train"), CATEGORICAL)
-    return df.select("gem_id", split,
-                     *[one_hot(index.index(c), index.size(c)).alias(f"{c}_vec") for c in CATEGORICAL])
+    return index.transform(df).select(
+        "gem_id", split, *[one_hot(F.col(f"{c}_index"), index.sizes[c]).alias(f"{c}_vec") for c in CATEGORICAL]
+    )
 
 
 def minmax_scaling_of(df: DataFrame, split: str = "split") -> DataFrame:
@@ -237,16 +239,11 @@ def gem_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) ->
         train = prepared.where(F.col("split") == "train")
         scaler = fit_minmax(train, SCALED)
         index = fit_string_index(train, CATEGORICAL)
-        onehot_cols = {}
-        for c in CATEGORICAL:
-            idx = index.index(c)
-            for i in range(index.size(c) - 1):
-                onehot_cols[f"{c}_{i}"] = F.when(idx == F.lit(float(i)), F.lit(1.0)).otherwise(F.lit(0.0))
-        features = [f"{c}_scaled" for c in SCALED] + list(onehot_cols)
-        encoded = prepared.select(
+        features = [*[f"{c}_scaled" for c in SCALED], *[f"{c}_vec" for c in CATEGORICAL]]
+        encoded = index.transform(prepared).select(
             "gem_id", "split", F.col("price").cast("double").alias("price"),
             *[scaler.scaled(c).alias(f"{c}_scaled") for c in SCALED],
-            *[v.alias(k) for k, v in onehot_cols.items()],
+            *[array_to_vector(one_hot(F.col(f"{c}_index"), index.sizes[c])).alias(f"{c}_vec") for c in CATEGORICAL],
         )
         enc_train = encoded.where(F.col("split") == "train")
         reports = []

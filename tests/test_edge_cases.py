@@ -137,10 +137,12 @@ def test_cleaning_leaves_nulls_alone(spark):
 def test_string_index_ties_alphabetical_and_unseen(spark):
     train = spark.createDataFrame([("b",), ("b",), ("a",), ("a",), ("c",)], "x string")
     index = fit_string_index(train, ["x"])
-    assert index.labels["x"] == ["a", "b", "c"]
-    test = spark.createDataFrame([("c",), ("z",)], "x string")
-    got = test.select(index.index("x").alias("i"), one_hot(index.index("x"), index.size("x")).alias("v")).collect()
-    assert [(r.i, r.v) for r in got] == [(2.0, [0.0, 0.0]), (3.0, [0.0, 0.0])]
+    assert [r.value for r in index.labels.orderBy("index").collect()] == ["a", "b", "c"]
+    test = spark.createDataFrame([("c",), ("z",), (None,), ("b",)], "x string")
+    got = index.transform(test).select("x", "x_index", one_hot(F.col("x_index"), index.sizes["x"]).alias("v")).collect()
+    assert {r.x: (r.x_index, r.v) for r in got} == {
+        "c": (2.0, [0.0, 0.0]), "z": (3.0, [0.0, 0.0]), None: (3.0, [0.0, 0.0]), "b": (1.0, [0.0, 1.0]),
+    }
 
 
 def test_scalers_on_constant_columns(spark):
@@ -206,12 +208,12 @@ def test_density_integrates_to_one_and_prebinning_stays_close(spark):
         assert max(abs(exact[(g, p)].density - binned[(g, p)]) for p in range(200)) < 1e-3 * max(d for *_, d in xs)
 
 
-def test_fitted_state_is_bounded(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("x"), F.col("id").cast("double").alias("v"))
-    with pytest.raises(ValueError):
-        fit_string_index(df, ["x"], max_categories=10)
-    with pytest.raises(ValueError):
-        profile.density_curve(df, "v", "x", max_groups=10)
+def test_many_categories_and_groups(spark):
+    df = spark.range(5000).select((F.col("id") % 2500).cast("string").alias("x"), F.col("id").cast("double").alias("v"))
+    index = fit_string_index(df, ["x"])
+    assert index.sizes == {"x": 2500}
+    assert index.transform(df).select("x_index").distinct().count() == 2500
+    assert profile.density_curve(df, "v", "x", points=3).count() == 7500
 
 
 def test_a_title_listed_twice_joins_each_rating_once_in_rating_order(spark):

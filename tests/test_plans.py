@@ -6,6 +6,9 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from meridian.operators.joins import dimension_join
 from meridian.plans import gems, logs, movies, sales, seeds, text
 
 
@@ -51,3 +54,19 @@ def test_top_k_is_planned_as_distributed_top_k(spark, sf_odd):
 def test_movie_header_filter_reaches_the_scan(spark, sf_odd):
     p = plan(movies.movie_rating_join(spark, sf_odd))
     assert "Not(StringContains(line,movieId))" in p and "Not(StringContains(line,userId))" in p
+
+
+def test_a_hot_key_is_joined_by_several_tasks(spark):
+    # a third of all facts have one key
+    fact = spark.range(90000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("k"), F.col("id").alias("f"))
+    dim = spark.range(5000).select(F.col("id").alias("k"), F.lit("x").alias("d"))
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = dimension_join(dim, fact, "k", ["d"], ["f"])
+        sizes = sorted(r.n for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 90000 and sizes[-1] < 2 * sizes[len(sizes) // 2]

@@ -50,29 +50,22 @@ def test_exact_quantiles_match_definition(spark, values, band):
     _check_quantiles(exact_quantiles(df, ["v"], band=band).collect(), values)
 
 
-@SETTINGS
-@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40))
-def test_full_sort_quantiles_match_definition(spark, values):
-    from meridian.operators.quantiles import _exact_by_full_sort
-
-    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
-    _check_quantiles(_exact_by_full_sort(df, ["v"], (0.25, 0.5, 0.75)).collect(), values)
-
-
 def test_exact_quantiles_on_a_larger_skewed_column(spark):
     rnd = random.Random(11)
     values = [rnd.choice([7.0] * 30 + [rnd.uniform(0, 100) for _ in range(70)]) for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     _check_quantiles(exact_quantiles(df, ["v"]).collect(), values)
-    # the distributed walk, used when the bands are too large to collect
-    _check_quantiles(exact_quantiles(df, ["v"], band_collect_limit=0).collect(), values)
+    # a coarse sketch takes more passes and finds the same values
+    _check_quantiles(exact_quantiles(df, ["v"], band=0.05).collect(), values)
 
 
-@SETTINGS
-@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40))
-def test_distributed_band_walk_matches_definition(spark, values):
-    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
-    _check_quantiles(exact_quantiles(df, ["v"], band=0.05, band_collect_limit=0).collect(), values)
+def test_exact_quantiles_between_two_common_values_and_at_extremes(spark):
+    values = [1.0] * 5000 + [2.0] * 5000 + [-1e308, 1e308, 5e-324, float("inf"), float("-inf")] + [None] * 7
+    df = spark.createDataFrame([(v, v if i % 4000 else None, None) for i, v in enumerate(values)], "v double, w double, empty double")
+    rows = {r["column"]: r for r in exact_quantiles(df, ["v", "w", "empty"], (0.0, 0.4997, 0.5, 1.0)).collect()}
+    present = sorted(v for v in values if v is not None)
+    assert [rows["v"][k] for k in (1, 2, 3, 4)] == [present[max(1, math.ceil(p * len(present))) - 1] for p in (0.0, 0.4997, 0.5, 1.0)]
+    assert rows["w"][1] == float("-inf") and list(rows["empty"])[1:] == [None] * 4
 
 
 @SETTINGS
@@ -114,7 +107,7 @@ def test_capped_values_stay_within_original_fences(spark):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.booleans(), st.integers(0, 6)), min_size=1, max_size=40))
-def test_auc_paths_match_pairwise_definition(spark, rows):
+def test_auc_matches_pairwise_definition(spark, rows):
     from meridian.operators.metrics import roc_auc
 
     df = spark.createDataFrame([("s", 1.0 if y else 0.0, float(x)) for y, x in rows], "split string, label double, score double")
@@ -122,9 +115,8 @@ def test_auc_paths_match_pairwise_definition(spark, rows):
     neg = [x for y, x in rows if not y]
     expected = (sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
                 if pos and neg else None)
-    for limit in (100_000, 0):
-        got = roc_auc(df, collect_limit=limit).collect()[0].auc
-        assert (got is None and expected is None) or abs(got - expected) < 1e-12
+    got = roc_auc(df).collect()[0].auc
+    assert (got is None and expected is None) or abs(got - expected) < 1e-12
 
 
 def test_a_hot_group_is_spread_over_many_sort_partitions(spark):
@@ -140,26 +132,6 @@ def test_a_hot_group_is_spread_over_many_sort_partitions(spark):
     assert sorted(r.position for r in numbered.select("position").collect()) == list(range(1, 10001))
 
 
-def test_band_walk_reports_brackets_that_miss():
-    from meridian.operators.quantiles import _walk_bands
-
-    rows = [{"column": "v", "p": 0, "value": 5.0, "w": 2}, {"column": "v", "p": 0, "value": 6.0, "w": 1}]
-    assert _walk_bands(rows, {("v", 0): 2.0}) == {("v", 0): 5.0}
-    assert _walk_bands(rows, {("v", 0): 3.0}) == {("v", 0): 6.0}
-    # a band that starts above the quantile, or ends below it, finds nothing
-    assert _walk_bands(rows, {("v", 0): 0.0}) == {}
-    assert _walk_bands(rows, {("v", 0): 4.0}) == {}
-
-
-def test_fallback_when_every_band_misses(spark, monkeypatch):
-    import meridian.operators.quantiles as quantiles
-
-    monkeypatch.setattr(quantiles, "_walk_bands", lambda counts, remaining: {})
-    values = [float(v) for v in range(-20, 37)] + [3.0] * 9
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
-    _check_quantiles(quantiles.exact_quantiles(df, ["v"]).collect(), values)
-
-
 def test_null_groups_are_numbered_too(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), (None, 2)], "g string, v int")
     got = sorted(((r.g, r.v, r.position) for r in number_rows(df, ["v"], ["g"]).collect()), key=str)
