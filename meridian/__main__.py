@@ -34,22 +34,29 @@ def _parser() -> argparse.ArgumentParser:
     so.add_argument("output")
 
     tp = sub.add_parser("top-ips-in-period", help="busiest client addresses over a range of hours")
-    tp.add_argument("data_dir")
+    tp.add_argument("input", nargs="+")
+    tp.add_argument("output")
     tp.add_argument("--period", required=True, help="half-open hour range a-b, for example 9-17")
     tp.add_argument("--k", type=int, default=5)
 
+    th = sub.add_parser("top-ips-per-hour", help="busiest client addresses of every hour of day")
+    th.add_argument("input", nargs="+")
+    th.add_argument("output")
+    th.add_argument("--k", type=int, default=5)
+
     sr = sub.add_parser("sales-report", help="revenue by location, monthly spending, top 10 customers as CSV")
-    sr.add_argument("data_dir")
+    sr.add_argument("sales", help="a data folder, or a CSV file with a header")
     sr.add_argument("output")
 
     se = sub.add_parser("six-hour-export", help="six-hour feature rows split into train_data and test_data")
-    se.add_argument("data_dir")
+    se.add_argument("sales", help="a data folder, or a CSV file with a header")
     se.add_argument("output")
 
     mj = sub.add_parser("movie-join", help="ratings joined with their movies, as JSON key/value lines")
     mj.add_argument("movies")
     mj.add_argument("ratings")
     mj.add_argument("output")
+    mj.add_argument("--sorted", action="store_true", help="keep each movie's ratings together, in rating order")
 
     rr = sub.add_parser("ratings-by-region", help="the join re-keyed by region in 5 region-grouped partitions")
     rr.add_argument("movies")
@@ -73,13 +80,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "sort":
         text.run_sort(spark, args.input, args.output)
     elif args.job == "top-ips-in-period":
-        logs.top_ips_in_period(spark, args.data_dir, args.period, args.k).show(args.k, truncate=False)
+        logs.run_top_ips_in_period(spark, args.input, args.output, args.period, args.k)
+    elif args.job == "top-ips-per-hour":
+        logs.run_top_ips_per_hour(spark, args.input, args.output, args.k)
     elif args.job == "sales-report":
-        sales.run_sales_report_export(spark, args.data_dir, args.output)
+        sales.run_sales_report_export(spark, args.sales, args.output)
     elif args.job == "six-hour-export":
-        sales.run_six_hour_feature_export(spark, args.data_dir, args.output)
+        sales.run_six_hour_feature_export(spark, args.sales, args.output)
     elif args.job == "movie-join":
-        movies.run_movie_rating_join(spark, args.movies, args.ratings, args.output)
+        run = movies.run_movie_rating_sorted_join if args.sorted else movies.run_movie_rating_join
+        run(spark, args.movies, args.ratings, args.output)
     elif args.job == "ratings-by-region":
         movies.run_ratings_by_region(spark, args.movies, args.ratings, args.output)
     return 0

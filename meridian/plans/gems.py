@@ -235,6 +235,7 @@ def gem_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) ->
     clarity (last category dropped), all fitted on train; both models fitted on train.
     """
     prepared = binned_split(clean_gems(read_gems(spark, data_dir)), seed).persist()
+    encoded = None
     try:
         train = prepared.where(F.col("split") == "train")
         scaler = fit_minmax(train, SCALED)
@@ -244,7 +245,7 @@ def gem_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) ->
             "gem_id", "split", F.col("price").cast("double").alias("price"),
             *[scaler.scaled(c).alias(f"{c}_scaled") for c in SCALED],
             *[array_to_vector(one_hot(F.col(f"{c}_index"), index.sizes[c])).alias(f"{c}_vec") for c in CATEGORICAL],
-        )
+        ).persist()
         enc_train = encoded.where(F.col("split") == "train")
         reports = []
         for name, fit in (("linear_regression", linear_regressor), ("decision_tree", tree_regressor)):
@@ -254,6 +255,8 @@ def gem_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) ->
         return materialize_small(reports[0].unionByName(reports[1]))
     finally:
         prepared.unpersist()
+        if encoded is not None:
+            encoded.unpersist()
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

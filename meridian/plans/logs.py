@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.aggregate import top_k, top_k_per_group
 from meridian.sources import records
+from meridian.sources.files import keyed_text_sink, text_scan
 from meridian.sources.tables import read_lines
 
 ACCESS_LOG = "access_log"
@@ -72,6 +73,19 @@ def top_ips_in_period(spark: SparkSession, data_dir: str, period: str = "9-17",
     return top_ips_in_period_of(parse_access_log(spark, data_dir), period, k)
 
 
+# ---------------------------------------------------------------- jobs over log files
+
+def run_top_ips_per_hour(spark: SparkSession, inputs, out: str, k: int = 5) -> None:
+    """Read log files and write ``hour TAB ip TAB count`` lines of the k busiest addresses of each hour."""
+    keyed_text_sink(top_ips_per_hour_of(records.parse_access_log(text_scan(spark, inputs)), k), out, "hour", ["ip", "count"])
+
+
+def run_top_ips_in_period(spark: SparkSession, inputs, out: str, period: str, k: int = 5) -> None:
+    """Read log files and write ``period TAB ip`` lines of the k busiest addresses over a range of hours."""
+    parse_period(period)
+    keyed_text_sink(top_ips_in_period_of(records.parse_access_log(text_scan(spark, inputs)), period, k), out, "time_period", ["ip"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 PARSE_ACCESS_LOG_SQL = r"""

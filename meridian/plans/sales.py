@@ -1,7 +1,6 @@
 """Sales reporting over the shop's transaction export.
 
-Money is summed as ``decimal(18,2)`` (exact, so totals do not depend on partitioning) and reported as
-double.  Text times are parsed as described in ``meridian.functions.time``; rows whose time is not
+Money is summed in whole cents (exact, so totals do not depend on partitioning) and reported as double.  Text times are parsed as described in ``meridian.functions.time``; rows whose time is not
 valid keep null date parts and form their own group.  Locations, categories and payment methods are
 grouped exactly as stored (case and trailing spaces matter, null is a group).
 """
@@ -49,7 +48,9 @@ MONEY_TOTAL = "decimal(28,2)"
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction export with its declared schema."""
+    """The transaction export with its declared schema, from a data folder or from CSV files (``*.csv``) with a header."""
+    if data_dir.endswith(".csv"):
+        return csv_scan(spark, data_dir, SALES_SCHEMA, null_value="")
     return spark.read.schema(SALES_SCHEMA).parquet(table_path(data_dir, "online_transactions"))
 
 
