@@ -63,3 +63,17 @@ def test_tree_classifier_raw_score_is_leaf_positive_count(spark, sf_small):
         assert s.prediction == (1.0 if s.probability > 0.5 else 0.0)
     test = [s for s in scored if s.split == "test"]
     assert sum(s.prediction == s.label for s in test) / len(test) >= 0.78
+
+
+def test_approximate_quartiles_stay_within_their_rank_error(spark, sf_small):
+    columns = {c: sorted(r[0] for r in gems.read_gems(spark, sf_small).select(c).dropna().collect()) for c in gems.NUMERIC}
+    for r in gems.gem_approx_quantiles(spark, sf_small).collect():
+        values = np.array(columns[r["column"]], dtype=float)
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            below, upto = np.searchsorted(values, q, "left") / len(values), np.searchsorted(values, q, "right") / len(values)
+            assert below - 0.01 <= p <= upto + 0.01
+    for r in gems.gem_outlier_percentage(spark, sf_small).collect():
+        values, reach = np.array(columns[r["column"]], dtype=float), 1.5 * (r.q3 - r.q1)
+        outside = np.count_nonzero((values < r.q1 - reach) | (values > r.q3 + reach))
+        total = gems.read_gems(spark, sf_small).count()
+        assert abs(r.outlier_pct - 100 * outside / total) < 1e-9
