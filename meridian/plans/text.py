@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meridian.functions.text import normalize_text, strip_text, tokens
 from meridian.operators.aggregate import top_k
 from meridian.operators.ordering import number_rows
+from meridian.session import checkpoint_root, work_folder
 from meridian.sources.files import keyed_text_sink, text_scan, text_sink
 from meridian.sources.tables import read_lines
 
@@ -86,6 +87,41 @@ def sort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_lines_of(read_lines(spark, data_dir, CORPUS))
 
 
+# ---------------------------------------------------------------- jobs that also write their result
+# ``out`` names the folder to write, by default a fresh work folder.
+
+def _written_counts(counts: DataFrame, out: str) -> DataFrame:
+    """Write ``word TAB count`` lines and read them back; words hold no white space, so nothing is lost."""
+    keyed_text_sink(counts, out, "word", ["count"])
+    fields = F.split("line", "\t")
+    return text_scan(counts.sparkSession, out).select(fields[0].alias("word"), fields[1].cast("long").alias("count"))
+
+
+def export_word_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Normalized word counts of the corpus, written as ``word TAB count`` lines."""
+    return _written_counts(word_count_normalized(spark, data_dir), out or work_folder(spark, "word-counts"))
+
+
+def export_raw_word_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Raw token counts of the corpus, written as ``word TAB count`` lines."""
+    return _written_counts(word_count_raw(spark, data_dir), out or work_folder(spark, "raw-word-counts"))
+
+
+def export_matching_lines(spark: SparkSession, data_dir: str, pattern: str = "Hadoop", out: str | None = None) -> DataFrame:
+    """Stripped corpus lines matching ``pattern``, written as text; the corpus is searched once."""
+    checkpoint_root(spark)
+    found = grep_lines(spark, data_dir, pattern).checkpoint()
+    text_sink(found, out or work_folder(spark, "matching-lines"))
+    return found
+
+
+def export_sorted_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """All stripped corpus lines with their positions, written as text in total order."""
+    rows = sort_lines(spark, data_dir)
+    text_sink(rows, out or work_folder(spark, "sorted-lines"))
+    return rows
+
+
 # ---------------------------------------------------------------- jobs over text files
 
 def run_word_count(spark: SparkSession, inputs, out: str, normalized: bool = True) -> None:

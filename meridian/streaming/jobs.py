@@ -3,7 +3,8 @@
 Each ``streaming_*`` job reads a table of the data folder as a file stream, processes everything that
 has arrived into a result table under a fresh work folder, and returns the result table.  The
 ``start_*`` functions take explicit source, result and checkpoint locations for long-running use:
-called again with the same checkpoint they resume where the previous run stopped.
+called again with the same checkpoint they resume where the previous run stopped.  Read the totals that
+they publish with ``meridian.streaming.runner.latest_totals``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from meridian.operators.joins import dedupe_greatest
 from meridian.plans import logs, movies, sales, text
 from meridian.session import table_path, work_folder
 from meridian.sources import records
-from meridian.streaming.runner import append_rows, file_stream, publish_totals, run_until_caught_up
+from meridian.streaming.runner import append_rows, file_stream, latest_totals, publish_totals, run_until_caught_up
 
 
 def _schema(spark: SparkSession, data_dir: str, name: str):
@@ -83,7 +84,7 @@ def enriched_ratings(rating_lines: DataFrame, catalogue: DataFrame) -> DataFrame
 def _run_totals(spark, totals: DataFrame, name: str, publish=None) -> DataFrame:
     base = work_folder(spark, name)
     run_until_caught_up(publish_totals(totals, f"{base}/result", f"{base}/checkpoint", publish))
-    return spark.read.parquet(f"{base}/result")
+    return latest_totals(spark, f"{base}/result")
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

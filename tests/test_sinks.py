@@ -131,3 +131,38 @@ def test_folder_per_key_spreads_a_hot_key_over_several_files(spark, scratch):
     assert len(hot_files) >= 2
     back = spark.read.option("header", True).schema("v long, region string").csv(f"{scratch}/out")
     assert back.count() == 3000 and back.where("region = 'hot'").count() == 1000
+
+
+def lines_of(folder):
+    """Lines of a text output, in the order of its part files."""
+    out = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        with open(part, encoding="utf-8", newline="") as f:
+            out += f.read().split("\n")[:-1]
+    return out
+
+
+@pytest.mark.parametrize("export, plain", [(text.export_word_counts, text.word_count_normalized), (text.export_raw_word_counts, text.word_count_raw)])
+def test_exported_word_counts(spark, sf_odd, scratch, export, plain):
+    rows, expected = export(spark, sf_odd, out=f"{scratch}/out"), plain(spark, sf_odd)
+    assert rows.dtypes == expected.dtypes and sorted(rows.collect()) == sorted(expected.collect())
+    assert sorted(lines_of(f"{scratch}/out")) == sorted(f"{r.word}\t{r['count']}" for r in expected.collect())
+
+
+def test_exported_lines(spark, sf_odd, scratch):
+    found = [r.line for r in text.export_matching_lines(spark, sf_odd, out=f"{scratch}/found").collect()]
+    assert found and sorted(lines_of(f"{scratch}/found")) == sorted("\n".join(found).split("\n"))
+    rows = text.export_sorted_lines(spark, sf_odd, out=f"{scratch}/sorted").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert lines_of(f"{scratch}/sorted") == "\n".join(r.line or "" for r in rows).split("\n")
+
+
+def test_exported_movie_ratings(spark, sf_odd, scratch):
+    fields = lambda r: [r[c] for c in movies.JOIN_VALUES]
+    rows, expected = movies.export_movie_ratings(spark, sf_odd, out=f"{scratch}/joined"), movies.movie_rating_join(spark, sf_odd)
+    assert rows.columns == expected.columns and sorted(rows.collect(), key=str) == sorted(expected.collect(), key=str)
+    read = lambda folder: [(json.loads(k), json.loads(v)) for k, v in (line.split("\t") for line in lines_of(folder))]
+    assert sorted(read(f"{scratch}/joined")) == sorted((r.movie_id, fields(r)) for r in expected.collect())
+    ordered = movies.export_sorted_movie_ratings(spark, sf_odd, out=f"{scratch}/sorted").collect()
+    assert [(r.movie_id, r.position) for r in ordered] == sorted((r.movie_id, r.position) for r in ordered)
+    assert read(f"{scratch}/sorted") == [(r.movie_id, fields(r)) for r in ordered]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meridian.plans import sales, text
 from meridian.streaming import jobs
+from meridian.streaming.runner import latest_totals
 from tests.oracle import assert_same_rows
 
 
@@ -36,17 +37,17 @@ def test_word_count_resumes_after_stop(spark, sf_small, scratch):
     files.arrive(2)
     jobs.start_word_count(spark, files.source, result, checkpoint, corpus.schema, max_files_per_trigger=1) \
         .awaitTermination()
-    first = spark.read.parquet(result).agg(F.sum("count")).collect()[0][0]
+    first = latest_totals(spark, result).agg(F.sum("count")).collect()[0][0]
     assert first < expected.agg(F.sum("count")).collect()[0][0]
 
     files.arrive(2)
     jobs.start_word_count(spark, files.source, result, checkpoint, corpus.schema, max_files_per_trigger=1) \
         .awaitTermination()
-    assert_same_rows(spark.read.parquet(result).select("word", "count").collect(), expected.collect())
+    assert_same_rows(latest_totals(spark, result).select("word", "count").collect(), expected.collect())
 
     # a run with nothing new changes nothing
     jobs.start_word_count(spark, files.source, result, checkpoint, corpus.schema).awaitTermination()
-    assert_same_rows(spark.read.parquet(result).select("word", "count").collect(), expected.collect())
+    assert_same_rows(latest_totals(spark, result).select("word", "count").collect(), expected.collect())
 
 
 def test_location_revenue_resumes_after_stop(spark, sf_odd, scratch):
@@ -56,7 +57,7 @@ def test_location_revenue_resumes_after_stop(spark, sf_odd, scratch):
     for step in (1, 2):
         files.arrive(step)
         jobs.start_location_revenue(spark, files.source, result, checkpoint, rows.schema).awaitTermination()
-    assert_same_rows(spark.read.parquet(result).collect(), sales.revenue_by_location_of(rows).collect())
+    assert_same_rows(latest_totals(spark, result).collect(), sales.revenue_by_location_of(rows).collect())
 
 
 def test_streaming_jobs_match_batch_jobs(spark, sf_odd):
