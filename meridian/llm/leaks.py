@@ -108,8 +108,13 @@ def _fit(items: Items, numbered: DataFrame, rank: int, common: float) -> None:
     steps = max(counts[0], 1)
     weight = np.log(1 + steps / np.maximum(counts, 1))
     keep = counts <= common * steps
-    for words in items.words:  # an item of common words only is known by its least common ones
-        keep[sorted(set(words.tolist()), key=lambda w: counts[w])[:4]] = True
+    for words in items.words:
+        # an item of common words is known by its least common ones: four, and those hardly more common, as all words
+        # of an item are that stands in many documents
+        own = np.unique(words)
+        fourth = np.sort(counts[own])[:4][-1:]
+        if (fourth > common * steps).any():
+            keep[own[counts[own] <= 2 * fourth]] = True
     items.weight = np.where(keep, weight, 0)
     items.weight[0] = 0
     random = np.random.default_rng(11).normal(size=(size, rank))
@@ -145,8 +150,8 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a benchmark item, with ``key``, ``item``, ``cosine``, ``order_share`` and ``answer_share``.
 
-    A leak reaches the three limits: cosine in the latent space, share of the item's words found in order, and share
-    of its uncommon words found.  The benchmark is read in blocks of ``block`` items, each with a pass over the
+    A leak reaches the three limits: cosine in the latent space, of a passage or of a span as long as the item; share of
+    the item's words found in order; and share of its uncommon words found.  The benchmark is read in blocks of ``block`` items, each with a pass over the
     documents, so no step depends on its whole size.  Null or empty texts and items match nothing; rows that are equal
     in ``key`` are reported once for each item.
     """
@@ -178,10 +183,23 @@ def _search(docs: DataFrame, items: Items, kind: str, rank: int, common: float,
     numbered = docs.where(F.col(text).isNotNull()).select(key, numbers(text).alias("words")).checkpoint()
     _fit(items, numbered, rank, common)
     queries = np.array([(items.weight[w][:, None] * items.basis[w]).sum(axis=0) for w in items.words])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    norms = np.linalg.norm(queries, axis=1)
+    queries /= np.maximum(norms, 1e-9)[:, None]
     queries, items.basis = queries.astype(np.float32), items.basis.astype(np.float32)
     usual = items.weight[items.weight > 0].mean()
     least_cosine, least_order, least_answer = limits
+    # a copy lies in so many passages side by side, and one of them holds at least that part of the item's vector
+    pieces = np.array([-(-(len(w) + STEP - 1) // (2 * STEP)) for w in items.words])
+    least_part = np.where(norms > 0, least_answer * norms / np.maximum(pieces, 1), np.inf).astype(np.float32)
+
+    def span_cosine(near: np.ndarray, q: int) -> float:
+        """Highest cosine of an item with a span of its own length: other words around a short item do not count."""
+        width = min(len(items.words[q]), len(near))
+        values = np.hstack([items.weight[near][:, None] * items.basis[near], (near == 0)[:, None]])
+        sums = np.cumsum(np.vstack([np.zeros_like(values[:1]), values]), axis=0)
+        spans = sums[width:] - sums[:-width]
+        length = np.sqrt((spans[:, :-1] ** 2).sum(axis=1) + usual**2 * spans[:, -1])
+        return float((spans[:, :-1] @ queries[q] / np.maximum(length, 1e-9)).max())
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,8 +225,9 @@ def _search(docs: DataFrame, items: Items, kind: str, rank: int, common: float,
                 # words that no item has are uncommon ones as a rule; they lengthen the passage's vector
                 others = np.bincount(step[words == 0], minlength=int(step[-1]) + 2)
                 length = np.sqrt((latent**2).sum(axis=1) + usual**2 * (others[steps] + others[steps + 1]))
-                alike = latent @ queries.T / np.maximum(length, 1e-9)[:, None]
-                for k, q in zip(*np.nonzero(alike >= least_cosine), strict=True):
+                along = latent @ queries.T
+                alike = along / np.maximum(length, 1e-9)[:, None]
+                for k, q in zip(*np.nonzero((alike >= least_cosine) | (along >= least_part)), strict=True):
                     at = np.searchsorted(step, steps[k])
                     doc = np.searchsorted(first, at, "right") - 1
                     item = items.words[q]
@@ -216,7 +235,9 @@ def _search(docs: DataFrame, items: Items, kind: str, rank: int, common: float,
                     weight = items.weight[np.unique(item)]
                     answer = weight[np.isin(np.unique(item), near)].sum() / max(weight.sum(), 1e-9)
                     if answer >= least_answer and (share := longest_common_subsequence(item, near) / len(item)) >= least_order:
-                        hits.append((int(doc), int(q), float(alike[k, q]), share, float(answer)))
+                        near_cosine = float(alike[k, q]) if alike[k, q] >= least_cosine else span_cosine(near, q)
+                        if near_cosine >= least_cosine:
+                            hits.append((int(doc), int(q), near_cosine, share, float(answer)))
             doc, q, *shares = zip(*hits, strict=True) if hits else [[]] * 5
             ids = pa.array([items.ids[k] for k in q], item_type)
             yield pa.RecordBatch.from_arrays(

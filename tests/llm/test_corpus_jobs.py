@@ -130,6 +130,15 @@ def test_leaks_are_found_when_reworded(spark, odd, nothing):
     assert leaks.longest_common_subsequence(np.array([1, 2, 3, 2]), np.array([2, 9, 3, 1, 2])) == 3
 
 
+def test_leaks_are_found_in_a_third_of_all_documents(spark):
+    short, long = prose(41, 12), prose(42, 24)
+    around = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    rows = [(k, around(k, 40 + k % 16) + (f" {(short, long)[k % 2]} " if k % 3 == 0 else " ") + around(-k, 40)) for k in range(600)]
+    benchmark = spark.createDataFrame([(0, short), (1, long), *[(k, prose(60 + k, 20)) for k in range(2, 9)]], "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k % 2) for k in range(0, 600, 3)}
+
+
 def test_fingerprints_follow_edits_and_order(odd, nothing):
     text = prose(20, 300).split()
     texts = [" ".join(text), " ".join(text[:290] + ["new"]), " ".join(text[150:] + text[:150]), prose(21, 300), None, "a a a a a a", "a a a"]
