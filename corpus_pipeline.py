@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import leaks, mixing, neardup, quality, repeats
-from meridian.session import work_folder
+from meridian.session import checkpoint_root, work_folder
 from meridian.sources.tables import read_table
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, ``_row``, as ids may be missing or repeated.
+
+    The rows are written to the shared checkpoint folder, so that a later reading or a repeated task cannot number them
+    anew; Spark removes them once the stage is over.
+    """
+    checkpoint_root(spark)
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.7."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -22,9 +32,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    others = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates; one without an id only if none has one."""
+    rows = _numbered(spark, docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
+    others = neardup.near_duplicates(ranked, key="place").where("not kept").select("place._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    found = leaks.find_leaks(rows, read_table(spark, data_dir, "benchmark"), key="_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meridian.llm import fingerprints, leaks, licenses, mixing, neardup, pages, quality, repeats, suffixes, tokens, toxicity
 
 SYLLABLES = "ka lo mi tu re sa no vi el or an du pe gi ho ba".split()
@@ -139,6 +140,18 @@ def test_leaks_are_found_in_a_third_of_all_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k % 2) for k in range(0, 600, 3)}
 
 
+def test_stages_keep_rows_apart_without_ids(spark, scratch):
+    item = prose(50, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    copied, leaked = prose(51, 90), f"{prose(52, 60)} {item}"
+    rows = [(7, copied), (7, copied), (None, copied), (None, prose(53, 90)), (None, prose(53, 90)), (7, prose(54, 90)), (None, leaked), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = lambda df: sorted(map(tuple, df.collect()), key=str)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert order(kept) == sorted([rows[0], rows[3], *rows[5:]], key=str)
+    assert order(corpus_pipeline.drop_leaked_benchmarks(spark, docs, scratch)) == sorted([*rows[:6], rows[7]], key=str)
+
+
 def test_fingerprints_follow_edits_and_order(odd, nothing):
     text = prose(20, 300).split()
     texts = [" ".join(text), " ".join(text[:290] + ["new"]), " ".join(text[150:] + text[:150]), prose(21, 300), None, "a a a a a a", "a a a"]
