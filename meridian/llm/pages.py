@@ -84,6 +84,11 @@ def build_tree(html: str) -> Element:
                 close(*_ENDS[tag])
             if tag in ("html", "body") and not token[6].strip():
                 continue
+            if tag in ("td", "th") and next((e.tag for e in reversed(open_elements) if e.tag in ("tr", "table")), "") == "table":
+                row = Element("tr")
+                open_elements[-1].children.append(row)
+                if len(open_elements) < DEEPEST:
+                    open_elements.append(row)
             element = Element(tag, token[6])
             open_elements[-1].children.append(element)
             if tag not in VOID and len(open_elements) < DEEPEST:
@@ -117,13 +122,24 @@ class Page:
         self.gap, self.mark = 0, ""
 
 
-def _rows(table: Element) -> Iterator[list[Element]]:
-    for child in table.children:
-        if isinstance(child, Element) and not child.hidden:
-            if child.tag == "tr":
-                yield [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(child)
+def _take_cells(part: Element, rows: list[list[Element]], row: list[Element] | None = None) -> Element:
+    """Add the visible cells of a table's ``part`` to ``rows``, and return the part without them."""
+    rest = Element(part.tag)
+    rest.start = part.start
+    for child in part.children:
+        if isinstance(child, str) or child.hidden or child.tag in ("table", "pre"):
+            rest.children.append(child)
+        elif child.tag in ("td", "th"):
+            if row is None:
+                rows.append(row := [])
+            row.append(child)
+            rest.children.append(" ")
+        elif child.tag == "tr":
+            rows.append(cells := [])
+            rest.children.append(_take_cells(child, rows, cells))
+        else:
+            rest.children.append(_take_cells(child, rows, row))
+    return rest
 
 
 def _render(element: Element, page: Page, indent: str = "") -> None:
@@ -146,17 +162,17 @@ def _render(element: Element, page: Page, indent: str = "") -> None:
             for line in _plain(child).strip("\n").split("\n"):
                 page.put(indent + line)
             page.gap = gap
-        elif tag == "table" and (rows := [[" ".join(_visible(c).split()) for c in row] for row in _rows(child)]):
+        elif tag == "table":
             page.end_line(gap, indent)
-            for part in child.children:
-                if isinstance(part, str) or part.tag == "caption":  # text between the rows stands before the table
-                    page.text(part) if isinstance(part, str) else part.hidden or _render(part, page, indent)
+            cells: list[list[Element]] = []
+            _render(_take_cells(child, cells), page, indent)  # what stands between the cells comes before the table
             page.end_line(indent=indent)
+            rows = [[" ".join(_visible(c).split()) for c in row] for row in cells] or [[]]
             widths = [max(len(row[k]) if k < len(row) else 0 for row in rows) for k in range(max(map(len, rows)))] if len(rows) > 1 else [0] * len(rows[0])
             for row in rows:
                 if any(row):
                     page.put(indent + " | ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)))
-            page.gap = gap
+            page.gap = max(page.gap, gap)
         else:
             page.end_line(gap, indent)
             inner = indent

@@ -172,6 +172,15 @@ def test_pages_are_laid_out():
     assert pages.page_text("") == "" and pages.page_text("<div>" * 5000 + "deep") == "deep" and pages.page_text("a < b") == "a < b"
 
 
+def test_pages_keep_all_text_of_tables():
+    lines = lambda html: pages.page_text(html).split("\n")
+    assert lines("<table><thead><th>A<th>B</thead><tr><td>1<td>2</table>") == ["A | B", "1 | 2"]
+    assert lines("<table><tr><form><td>a<td>b</form><tr><td>c</table>") == ["a | b", "c"]
+    assert lines("<table><tr><td>a</tr><td>b<td>c</table>") == ["a", "b | c"]
+    assert lines("<table><caption>C</caption><tr>x<td>a</td><b>y</b><td>b</td></tr><div>z</div></table>end") == ["C", "x y", "z", "a | b", "", "end"]
+    assert lines("<table><tr><td>a<table><tr><td>in</table><td>b</table><table>only</table>") == ["a in | b", "", "only"]
+
+
 def test_classifiers_separate_held_out_rows(spark, odd, nothing):
     r = random.Random(4)
     rows = []
