@@ -22,8 +22,9 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
-_HIDDEN_BY = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"']?[^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+_START = re.compile(r"\s*(\d{1,9})")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head template noscript script style title iframe noembed noframes object svg math datalist audio video canvas".split())
@@ -47,8 +48,11 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
-        self.hidden = tag in HIDDEN or bool(attributes and _HIDDEN_BY.search(attributes))
-        self.start = int(m[1]) if tag == "ol" and (m := _START.search(attributes)) else 1
+        values: dict[str, str] = {}
+        for m in _ATTRIBUTE.finditer(attributes):
+            values.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
+        self.hidden = tag in HIDDEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        self.start = int(m[1]) if tag == "ol" and (m := _START.match(values.get("start", ""))) else 1
         self.children: list[Element | str] = []
 
 

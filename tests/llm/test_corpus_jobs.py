@@ -181,6 +181,12 @@ def test_pages_keep_all_text_of_tables():
     assert lines("<table><tr><td>a<table><tr><td>in</table><td>b</table><table>only</table>") == ["a in | b", "", "only"]
 
 
+def test_pages_hide_by_attributes_not_by_their_values():
+    shown = ['aria-label="Our hidden places"', "title='a hidden cost'", 'title="style=display:none"', "data-hidden", "class=hidden", 'alt="" style="color:red"']
+    gone = ["hidden", "HIDDEN=''", 'id=a hidden="until-found"', "style='color:red; display : none'", "style=visibility:hidden", 'title="x"hidden']
+    assert [pages.page_text(f"<section {a}>text</section>") for a in shown + gone] == ["text"] * 6 + [""] * 6
+
+
 def test_classifiers_separate_held_out_rows(spark, odd, nothing):
     r = random.Random(4)
     rows = []
