@@ -60,11 +60,11 @@ def build_tree(html: str) -> Element:
     root = Element("html")
     open_elements = [root]
 
-    def close(tags: set[str], bar: set[str]) -> None:
+    def close(tags: set[str], bar: set[str], implied: bool = True) -> None:
         for k in range(len(open_elements) - 1, 0, -1):
             if open_elements[k].tag in tags:
                 outermost = k
-                while outermost > 1 and open_elements[outermost - 1].tag in tags:
+                while implied and outermost > 1 and open_elements[outermost - 1].tag in tags:
                     outermost -= 1
                 del open_elements[outermost:]
                 return
@@ -81,7 +81,7 @@ def build_tree(html: str) -> Element:
                 open_elements[-1].children.append(unescape(token[3]))
         elif token[5] and token[4]:
             tag = token[5].lower()
-            close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else {"table"} - {tag})
+            close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else {"table"} - {tag}, implied=False)
         elif token[5]:
             tag = token[5].lower()
             if tag in _ENDS:

@@ -187,6 +187,11 @@ def test_pages_hide_by_attributes_not_by_their_values():
     assert [pages.page_text(f"<section {a}>text</section>") for a in shown + gone] == ["text"] * 6 + [""] * 6
 
 
+def test_pages_close_one_element_for_an_end_tag():
+    assert pages.page_text("<div hidden><div>a</div>b</div>c") == "c"
+    assert pages.page_text("<ol><li>a<p>b</ol><div><div hidden><div><div>a</div></div>b</div>c</div>").split("\n")[-1] == "c"
+
+
 def test_classifiers_separate_held_out_rows(spark, odd, nothing):
     r = random.Random(4)
     rows = []
