@@ -35,6 +35,7 @@ class Mix:
     least: float = 0.0
     pull: float = 0.02
     steps: list[np.ndarray] = field(default_factory=list)
+    reached: dict[str, float] = field(default_factory=dict)  # share of words that each domain has in the mix
 
     def memberships(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words of each text, and its probability for each domain; long texts count as 50 words of evidence."""
@@ -54,13 +55,15 @@ class Mix:
 
 
 def fit_mix(
-    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: int = 20_000, least: float = 0.0, grow: bool = False, iterations: int = 12,
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: int = 20_000, least: float = 0.0, grow: bool = False, iterations: int = 12, most_iterations: int = 100,
 ) -> Mix:
     """Fit rates for ``docs`` (``text``) to the shares of ``targets``, with ``labelled`` (``doc_id``, ``domain``).
 
     At most ``most`` labelled documents train the classifier; other domains than those of ``targets`` are ignored.  The
     mix has as many words as the corpus or, with ``grow``, as many as it takes to use every domain in full.  No rate falls
-    below ``least``.  Without labelled documents all domains are equally likely, and an empty corpus keeps rates of 1.
+    below ``least``.  After ``iterations`` more follow, up to ``most_iterations``, until the words of every domain are
+    within 2 % of the larger of its target and its share of the corpus; ``reached`` has the shares of the mix.  A domain
+    with less than one expected word in the corpus cannot be sampled and is left out.  Without labelled documents all domains are equally likely, and an empty corpus keeps rates of 1.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
@@ -102,10 +105,12 @@ def fit_mix(
     if grow:
         wanted = wanted * np.max(share / np.maximum(wanted, 1e-9))
     now = share
-    for _ in range(iterations):
+    present = totals >= 1
+    while len(mix.steps) < iterations or (len(mix.steps) < most_iterations and (np.abs(now - wanted) > 0.02 * np.maximum(wanted, share))[present].any()):
         # dividing by the shares makes small domains converge as fast as large ones
-        mix.steps.append((now - wanted) / np.maximum(share, 1e-3))
+        mix.steps.append(np.where(present, (now - wanted) / np.where(present, share, 1), 0))
         now = summed(rows, expected, (len(domains),)) / totals.sum()
+    mix.reached = dict(zip(domains, (now / now.sum()).tolist(), strict=True))
     return mix
 
 

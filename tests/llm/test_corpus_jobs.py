@@ -220,3 +220,11 @@ def test_mix_meets_its_targets(spark, odd, nothing):
         got = mixing.with_rates(docs, mix).select("lang", (F.col("mix.rate") * F.col("mix.n_words")).alias("w"), "mix.rate").toPandas()
         assert abs(got[got.lang == "de"].w.sum() / got.w.sum() - 0.5) < 0.03 and got.rate.min() >= least
     assert mixing.with_rates(odd, mix, output="n").count() == 12 and not mixing.fit_mix(nothing, labelled, {"en": 1.0}).steps
+
+
+def test_mix_meets_the_target_of_a_tiny_domain(spark):
+    rows = [(k, "der und die " * 10 if k == 0 else "the and of " * 3000, "de" if k == 0 else "en") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mix = mixing.fit_mix(docs, docs.select("doc_id", F.col("lang").alias("domain")), {"en": 0.85, "de": 0.15})
+    got = mixing.with_rates(docs, mix).select("lang", (F.col("mix.rate") * F.col("mix.n_words")).alias("w")).toPandas()
+    assert abs(got[got.lang == "de"].w.sum() / got.w.sum() - 0.15) < 0.005 and abs(mix.reached["de"] - 0.15) < 0.005
