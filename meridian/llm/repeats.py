@@ -9,6 +9,7 @@ the corpus would move it many times over, so each window of 400 bytes is represe
    occurs twice is repeated as a whole; an anchor hash that occurs once has no repeated window.
 3. Only different contexts with equal anchor hashes are sorted: their right sides forwards and their left sides
    backwards.  Two windows are equal if both of their sides fall into the same run of common prefixes.
+4. An anchor hash with too many different contexts for one task has the hashes of their windows counted instead.
 """
 
 from __future__ import annotations
@@ -88,6 +89,18 @@ def repeated_windows(left: list[bytes], right: list[bytes], many: np.ndarray) ->
     return out
 
 
+def window_hashes(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of the contexts: number of the context, bytes before the anchor, and a hash of both these bytes and the window."""
+    data = np.frombuffer(b"".join(a[::-1] + b for a, b in zip(left, right, strict=True)) + bytes(8), np.uint8)
+    sizes = np.array([[len(a), len(b)] for a, b in zip(left, right, strict=True)], np.int64).reshape(-1, 2)
+    anchor, lowest = np.cumsum(sizes.sum(axis=1)) - sizes[:, 1], np.maximum(LENGTH - sizes[:, 1], 0)
+    count = np.maximum(sizes[:, 0] - lowest + 1, 0)
+    owner = np.repeat(np.arange(len(left)), count)
+    before = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - lowest, count)
+    start = anchor[owner] - before
+    return owner, before, mix(hash_spans(data, start, start + LENGTH) ^ before.astype(np.uint64))
+
+
 def covers(windows: np.ndarray) -> list[list[int]]:
     """For each context, the bytes that its repeated windows cover: start and end, relative to the anchor, one after another."""
     padded = np.pad(windows, ((0, 0), (1, 1))).astype(np.int8)
@@ -99,6 +112,29 @@ def covers(windows: np.ndarray) -> list[list[int]]:
     return out
 
 
+def _covers_by_counts(pieces: DataFrame) -> DataFrame:
+    """``context`` and ``covers`` of contexts with a repeated window, whatever the number of contexts with one anchor hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for at in range(0, len(rows), 500):
+                part = rows.slice(at, 500)
+                owner, before, window = window_hashes(part["left"].to_pylist(), part["right"].to_pylist())
+                columns = [part["context"].take(pa.array(owner)), part["many"].take(pa.array(owner)), pa.array(before, pa.int32()), pa.array(window.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["context", "many", "before", "window"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            windows = np.zeros((len(rows), _REACH + 1), bool)
+            windows[np.repeat(np.arange(len(rows)), rows["before"].value_lengths().to_numpy()), rows["before"].flatten().to_numpy()] = True
+            yield pa.RecordBatch.from_arrays([rows["context"], pa.array(covers(windows), pa.list_(pa.int32()))], ["context", "covers"])
+
+    windows = pieces.mapInArrow(cut, "context long, many boolean, before int, window long")
+    several = windows.groupBy("window").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n")).where("n > 1").select("window")
+    found = windows.join(several, "window").groupBy("context").agg(F.collect_list("before").alias("before"))
+    return found.mapInArrow(merge, "context long, covers array<int>")
+
+
 def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats", batch: int = 20_000) -> DataFrame:
     """Add ``output``, a struct with what is left of ``text`` when all repeated strings of 400 bytes are removed.
 
@@ -145,12 +181,14 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
                 kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["gram", "context", "many", "left", "right"])
 
-    sorted_out = repeated.where("different > 1")
-    wanted = sorted_out.groupBy("text_hash").agg(F.collect_list(F.struct("context", "n")).alias("wanted"))
-    pieces = (
-        texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("text", "wanted")
-        .mapInArrow(cut_out, "gram long, context long, many boolean, left binary, right binary")
-    )
+    def pieces(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("text_hash").agg(F.collect_list(F.struct("context", "n")).alias("wanted"))
+        return (
+            texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("text", "wanted")
+            .mapInArrow(cut_out, "gram long, context long, many boolean, left binary, right binary")
+        )
+
+    sorted_out = repeated.where(F.col("different").between(2, batch))
     bins = sorted_out.count() // batch + 1
 
     def compare(table: pa.Table) -> pa.Table:
@@ -158,9 +196,12 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
         return pa.table({"context": table["context"], "covers": pa.array(covers(windows), pa.list_(pa.int32()))})
 
     covered = (
-        pieces.withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(bins))).groupBy("bin")
+        pieces(sorted_out).withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(bins))).groupBy("bin")
         .applyInArrow(compare, "context long, covers array<int>").where(F.size("covers") > 0)
     )
+    counted = repeated.where(F.col("different") > max(batch, 1))
+    if not counted.isEmpty():
+        covered = covered.union(_covers_by_counts(pieces(counted).checkpoint()))
     # without another context to compare with, a repeated one is repeated as a whole: null stands for all its bytes
     covered = covered.union(repeated.where("different = 1").select("context", F.lit(None).cast("array<int>")))
     by_text = (

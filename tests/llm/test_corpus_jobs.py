@@ -74,8 +74,7 @@ def test_license_templates_take_optional_and_replaceable_words(odd, nothing):
     assert licenses.with_licenses(nothing).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(odd, nothing):
-    rows = repeats.without_repeats(odd).collect()
+def check_repeats(rows):
     texts = [(r.text or "").encode() for r in rows]
     seen = {}
     for t in texts:
@@ -89,9 +88,29 @@ def test_repeated_strings_equal_brute_force(odd, nothing):
         runs = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(int)])) == 1))
         assert (r.repeats.n_bytes, r.repeats.n_removed, r.repeats.n_spans) == (len(t), gone.sum(), runs)
         assert bytes(r.repeats.kept) == np.frombuffer(t, np.uint8)[~gone].tobytes()
+
+
+def test_repeated_strings_equal_brute_force(odd, nothing):
+    check_repeats(repeats.without_repeats(odd).collect())
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_not_compared_in_one_task(spark, odd, monkeypatch):
+    compare = repeats.repeated_windows
+
+    def bounded(left, right, many):
+        assert len(left) <= 20
+        return compare(left, right, many)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    passage = prose(30, 200)[:600]
+    texts = [prose(200 + k, 40 + k) + passage[k % 3 * 40 : 600 - k % 5 * 30] + prose(300 + k % 50, 90) for k in range(60)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, texts[0], passage]], "text string")
+    check_repeats(repeats.without_repeats(docs, batch=20).collect())
+    monkeypatch.undo()
+    check_repeats(repeats.without_repeats(odd, batch=1).collect())
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, nothing):
     r = random.Random(8)
     rows = []
