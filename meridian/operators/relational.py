@@ -43,6 +43,14 @@ def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer as long as ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def preview(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order`` when given (a top-n, not a full sort)."""
     return (df.orderBy(*order) if order else df).limit(n)
