@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.relational import unused_name
 from meridian.sources.tables import read_table
 
 SAMPLES = 64
@@ -77,7 +78,10 @@ def with_next(df: DataFrame, key: str, columns: list[str], prefix: str = "next_"
 
     The keys' quantiles cut the table into ranges that are sorted separately.  The largest row of a range is also sent to
     the range above it, where it comes last.  Rows without a key follow the others; equal keys come in any order.
+    Columns with the names of the new ones are replaced; others may have any name.
     """
+    df = df.drop(*[prefix + c for c in columns])
+    names, range_of, place = df.columns, unused_name(df, "range"), unused_name(df, "place")
     parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*[F.lit((k + 1) / parts) for k in range(parts)])
     found = df.agg(F.percentile_approx(key, shares, 10 * parts).alias("cuts"), F.max(key).alias("top")).first()
@@ -90,12 +94,13 @@ def with_next(df: DataFrame, key: str, columns: list[str], prefix: str = "next_"
     ).otherwise(F.struct(x["low"].alias("low"), ((x["low"] + x["high"]) / 2).cast("int").alias("high")))
     start = F.struct(F.lit(0).alias("low"), F.lit(max(len(cuts) - 1, 0)).alias("high"))
     part = F.aggregate(F.sequence(F.lit(0), F.lit(len(cuts).bit_length())), start, halve)["low"]
-    own = F.struct(F.col("_part").alias("part"), F.lit(False).alias("guest"))
-    above = F.struct(((F.col("_part") + 1) % max(len(cuts), 1)).alias("part"), F.lit(True).alias("guest"))
-    is_top = F.coalesce(F.get(tops, F.col("_part")) == F.col(key), F.lit(False))
-    placed = df.withColumn("_part", part).withColumn("_at", F.explode(F.when(is_top, F.array(own, above)).otherwise(F.array(own))))
-    order = Window.partitionBy("_at.part").orderBy("_at.guest", F.col(key).desc_nulls_last())
-    return placed.select("*", *[F.lead(c).over(order).alias(prefix + c) for c in columns]).where("not _at.guest").drop("_part", "_at")
+    own = F.struct(F.col(range_of).alias("part"), F.lit(False).alias("guest"))
+    above = F.struct(((F.col(range_of) + 1) % max(len(cuts), 1)).alias("part"), F.lit(True).alias("guest"))
+    is_top = F.coalesce(F.get(tops, F.col(range_of)) == F.col(key), F.lit(False))
+    placed = df.withColumn(range_of, part).withColumn(place, F.explode(F.when(is_top, F.array(own, above)).otherwise(F.array(own))))
+    order = Window.partitionBy(f"{place}.part").orderBy(f"{place}.guest", F.col(key).desc_nulls_last())
+    following = placed.select("*", *[F.lead(c).over(order).alias(prefix + c) for c in columns])
+    return following.where(~F.col(f"{place}.guest")).select(*names, *[prefix + c for c in columns])
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

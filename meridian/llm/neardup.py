@@ -163,8 +163,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     def confirm(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pair", "ascending"), ("same", "ascending")]).combine_chunks()
         pair, same = table["pair"].to_numpy(), table["same"].to_numpy()
-        column = table["text"].chunk(0)
-        sets = [s for part in slices(column) for s in shingle_sets(part)]
+        sets = [s for column in table["text"].chunks for part in slices(column) for s in shingle_sets(part)]
         edges = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1).tolist(), len(pair)]
         links = [(same[at + k], same[at + root]) for at, end in zip(edges, edges[1:], strict=False) for k, root in linked(sets[at:end], percent)]
         a, b = np.array(links, np.int64).reshape(-1, 2).T

@@ -7,6 +7,7 @@ blocks on lines of their own, blank lines around paragraphs and headings, marked
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -39,12 +40,12 @@ IMPLIED_ENDS = {
     "tfoot": ("thead tbody tfoot tr td th", "table"), "body": ("head", ""),
 }
 _ENDS = {tag: (set(ends.split()), set(bar.split())) for tag, (ends, bar) in IMPLIED_ENDS.items()}
-#: Elements nested deeper than this become siblings, as in browsers.
+#: What elements nested deeper than this contain becomes their sibling, as in browsers; hidden ones still hide it.
 DEEPEST = 200
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "children", "content")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
@@ -54,19 +55,34 @@ class Element:
         self.hidden = tag in HIDDEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         self.start = int(m[1]) if tag == "ol" and (m := _START.match(values.get("start", ""))) else 1
         self.children: list[Element | str] = []
+        self.content = self.children  # where the next text or element inside this one goes
 
 
 def build_tree(html: str) -> Element:
     root = Element("html")
-    open_elements = [root]
+    open_elements, open_tags = [root], Counter()
+
+    def put(element: Element) -> None:
+        open_elements[-1].content.append(element)
+        if element.tag not in VOID:
+            if len(open_elements) >= DEEPEST and not element.hidden:
+                element.content = open_elements[-1].content
+            open_elements.append(element)
+            open_tags[element.tag] += 1
 
     def close(tags: set[str], bar: set[str], implied: bool = True) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for k in range(len(open_elements) - 1, 0, -1):
             if open_elements[k].tag in tags:
                 outermost = k
                 while implied and outermost > 1 and open_elements[outermost - 1].tag in tags:
                     outermost -= 1
+                ended = open_elements[outermost]
+                open_tags.subtract(e.tag for e in open_elements[outermost:])
                 del open_elements[outermost:]
+                if ended.content is not ended.children and ended.tag in BLOCKS:
+                    open_elements[-1].content.append(Element("div"))  # what follows starts on a new line
                 return
             if open_elements[k].tag in bar:
                 return
@@ -74,11 +90,11 @@ def build_tree(html: str) -> Element:
     at = 0
     for token in _TOKEN.finditer(html):
         if token.start() > at:
-            open_elements[-1].children.append(unescape(html[at : token.start()]))
+            open_elements[-1].content.append(unescape(html[at : token.start()]))
         at = token.end()
         if token[1]:
             if token[1].lower() == "textarea":
-                open_elements[-1].children.append(unescape(token[3]))
+                open_elements[-1].content.append(unescape(token[3]))
         elif token[5] and token[4]:
             tag = token[5].lower()
             close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else {"table"} - {tag}, implied=False)
@@ -89,16 +105,10 @@ def build_tree(html: str) -> Element:
             if tag in ("html", "body") and not token[6].strip():
                 continue
             if tag in ("td", "th") and next((e.tag for e in reversed(open_elements) if e.tag in ("tr", "table")), "") == "table":
-                row = Element("tr")
-                open_elements[-1].children.append(row)
-                if len(open_elements) < DEEPEST:
-                    open_elements.append(row)
-            element = Element(tag, token[6])
-            open_elements[-1].children.append(element)
-            if tag not in VOID and len(open_elements) < DEEPEST:
-                open_elements.append(element)
+                put(Element("tr"))
+            put(Element(tag, token[6]))
     if at < len(html):
-        open_elements[-1].children.append(unescape(html[at:]))
+        open_elements[-1].content.append(unescape(html[at:]))
     return root
 
 

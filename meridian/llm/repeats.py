@@ -1,10 +1,10 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-A string of 400 bytes counts as repeated if it starts at another place too, in any text.  Comparing all suffixes of
-the corpus would move it many times over, so each window of 400 bytes is represented by its anchor:
+A string of a given length, 400 bytes by default, counts as repeated if it starts at another place too, in any text.  Comparing all suffixes of
+the corpus would move it many times over, so each window of that length is represented by its anchor:
 
 1. The anchor of a window is the place of its smallest 32-byte hash.  Equal windows have equal anchors at equal
-   offsets, and neighbouring windows mostly share one, so there is about one anchor for 185 bytes.
+   offsets, and neighbouring windows mostly share one, so 400-byte windows have about one anchor for 185 bytes.
 2. The context of an anchor, up to 368 bytes before and 400 bytes after it, holds all its windows.  A context that
    occurs twice is repeated as a whole; an anchor hash that occurs once has no repeated window.
 3. Only different contexts with equal anchor hashes are sorted: their right sides forwards and their left sides
@@ -21,20 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.membership import may_be_among
 from meridian.llm.suffixes import deep_shallow_order
 from meridian.llm.words import hash_spans, mix, slices, text_bytes
 from meridian.session import checkpoint_root
 from meridian.sources.tables import read_table
 
 LENGTH, GRAM = 400, 32
-_REACH = LENGTH - GRAM
 
 
-def anchors(texts: pa.Array) -> tuple[np.ndarray, ...]:
+def anchors(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Anchors of all windows of ``texts``: text number, place in the batch, hash, bytes before and after it, context hash."""
     raw, starts = text_bytes(texts)
-    count = len(raw) - LENGTH + 1
-    whole = [(a, b - LENGTH + 1) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True) if b - a >= LENGTH]
+    count, reach = len(raw) - length + 1, length - GRAM
+    whole = [(a, b - length + 1) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True) if b - a >= length]
     if not whole:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64, np.int64, np.uint64))
     data = np.concatenate([raw, np.zeros(8, np.uint8)])
@@ -45,25 +45,25 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, ...]:
     bits = np.uint64(len(raw).bit_length())
     lowest = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     width = 1
-    while 2 * width <= _REACH + 1:
+    while 2 * width <= reach + 1:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
-    lowest = np.minimum(lowest[:count], lowest[_REACH + 1 - width :][:count])
+    lowest = np.minimum(lowest[:count], lowest[reach + 1 - width :][:count])
     inside = np.concatenate([np.arange(a, b) for a, b in whole])
     place = (lowest[inside] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     place = place[np.concatenate([[True], place[1:] != place[:-1]])]
     owner = np.searchsorted(starts, place, "right") - 1
-    before, after = np.minimum(place - starts[owner], _REACH), np.minimum(starts[owner + 1] - place, LENGTH)
+    before, after = np.minimum(place - starts[owner], reach), np.minimum(starts[owner + 1] - place, length)
     context = mix(hash_spans(data, place - before, place + after) ^ before.astype(np.uint64))
     return owner, place, grams[place], before, after, context
 
 
-def repeated_windows(left: list[bytes], right: list[bytes], many: np.ndarray) -> np.ndarray:
+def repeated_windows(left: list[bytes], right: list[bytes], many: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each context, which of its windows are repeated: column i is the window that starts i bytes before the anchor.
 
     ``left`` holds the bytes before the anchors, backwards; ``many`` marks contexts that occur more than once.
     """
-    out = np.zeros((len(left), _REACH + 1), bool)
+    out = np.zeros((len(left), length - GRAM + 1), bool)
     sides = []
     for strings in (left, right):
         order, shared = deep_shallow_order(strings)
@@ -75,13 +75,13 @@ def repeated_windows(left: list[bytes], right: list[bytes], many: np.ndarray) ->
     # a few bytes to the left are below the shallow depth; there, and only there, they are compared directly
     heads = np.frombuffer(b"".join(s[:24].ljust(24, b"\0") for s in left), np.uint8).reshape(len(left), 24)
     same = np.zeros(len(left), np.int64)
-    for i in range(_REACH + 1):
-        fits = (sizes[:, 0] >= i) & (sizes[:, 1] >= LENGTH - i)
+    for i in range(length - GRAM + 1):
+        fits = (sizes[:, 0] >= i) & (sizes[:, 1] >= length - i)
         if 0 < i <= 24:
             same = np.unique(same * 256 + heads[:, i - 1], return_inverse=True)[1]
         elif i > 24:
             same = np.cumsum(left_shared < i)[left_rank]
-        run = np.cumsum(right_shared < LENGTH - i)[right_rank]
+        run = np.cumsum(right_shared < length - i)[right_rank]
         rows = np.flatnonzero(fits)
         codes = same[rows] * (len(left) + 1) + run[rows]
         _, number, times = np.unique(codes, return_inverse=True, return_counts=True)
@@ -89,45 +89,45 @@ def repeated_windows(left: list[bytes], right: list[bytes], many: np.ndarray) ->
     return out
 
 
-def window_hashes(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_hashes(left: list[bytes], right: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of the contexts: number of the context, bytes before the anchor, and a hash of both these bytes and the window."""
     data = np.frombuffer(b"".join(a[::-1] + b for a, b in zip(left, right, strict=True)) + bytes(8), np.uint8)
     sizes = np.array([[len(a), len(b)] for a, b in zip(left, right, strict=True)], np.int64).reshape(-1, 2)
-    anchor, lowest = np.cumsum(sizes.sum(axis=1)) - sizes[:, 1], np.maximum(LENGTH - sizes[:, 1], 0)
+    anchor, lowest = np.cumsum(sizes.sum(axis=1)) - sizes[:, 1], np.maximum(length - sizes[:, 1], 0)
     count = np.maximum(sizes[:, 0] - lowest + 1, 0)
     owner = np.repeat(np.arange(len(left)), count)
     before = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - lowest, count)
     start = anchor[owner] - before
-    return owner, before, mix(hash_spans(data, start, start + LENGTH) ^ before.astype(np.uint64))
+    return owner, before, mix(hash_spans(data, start, start + length) ^ before.astype(np.uint64))
 
 
-def covers(windows: np.ndarray) -> list[list[int]]:
+def covers(windows: np.ndarray, length: int = LENGTH) -> list[list[int]]:
     """For each context, the bytes that its repeated windows cover: start and end, relative to the anchor, one after another."""
     padded = np.pad(windows, ((0, 0), (1, 1))).astype(np.int8)
     row, first = np.nonzero(np.diff(padded, axis=1) == 1)
     last = np.nonzero(np.diff(padded, axis=1) == -1)[1] - 1
     out: list[list[int]] = [[] for _ in range(len(windows))]
     for k, a, b in zip(row.tolist(), first.tolist(), last.tolist(), strict=True):
-        out[k] += [-b, LENGTH - a]
+        out[k] += [-b, length - a]
     return out
 
 
-def _covers_by_counts(pieces: DataFrame) -> DataFrame:
+def _covers_by_counts(pieces: DataFrame, length: int) -> DataFrame:
     """``context`` and ``covers`` of contexts with a repeated window, whatever the number of contexts with one anchor hash."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 part = rows.slice(at, 500)
-                owner, before, window = window_hashes(part["left"].to_pylist(), part["right"].to_pylist())
+                owner, before, window = window_hashes(part["left"].to_pylist(), part["right"].to_pylist(), length)
                 columns = [part["context"].take(pa.array(owner)), part["many"].take(pa.array(owner)), pa.array(before, pa.int32()), pa.array(window.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["context", "many", "before", "window"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            windows = np.zeros((len(rows), _REACH + 1), bool)
+            windows = np.zeros((len(rows), length - GRAM + 1), bool)
             windows[np.repeat(np.arange(len(rows)), rows["before"].value_lengths().to_numpy()), rows["before"].flatten().to_numpy()] = True
-            yield pa.RecordBatch.from_arrays([rows["context"], pa.array(covers(windows), pa.list_(pa.int32()))], ["context", "covers"])
+            yield pa.RecordBatch.from_arrays([rows["context"], pa.array(covers(windows, length), pa.list_(pa.int32()))], ["context", "covers"])
 
     windows = pieces.mapInArrow(cut, "context long, many boolean, before int, window long")
     several = windows.groupBy("window").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n")).where("n > 1").select("window")
@@ -135,15 +135,19 @@ def _covers_by_counts(pieces: DataFrame) -> DataFrame:
     return found.mapInArrow(merge, "context long, covers array<int>")
 
 
-def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats", batch: int = 20_000) -> DataFrame:
-    """Add ``output``, a struct with what is left of ``text`` when all repeated strings of 400 bytes are removed.
+def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats", length: int = LENGTH, batch: int = 20_000) -> DataFrame:
+    """Add ``output``, a struct with what is left of ``text`` when all repeated strings of ``length`` bytes are removed.
 
     Fields: ``n_bytes`` of the text; ``n_removed``, bytes covered by a repeated string; ``n_spans``, maximal runs of
     these; ``kept``, the other bytes (a removed run may start or end within a character).  Copies remove each other,
-    so a passage is gone from all its places.  A null text counts as an empty one.  Every row is kept, and an
-    existing column named ``output`` is replaced.
+    so a passage is gone from all its places.  A null text counts as an empty one.  Every row is kept, an existing
+    column named ``output`` is replaced, and other columns may have any name.  Texts are read whole, however long;
+    ``length`` must be at least 56.
     """
+    if length < GRAM + 24:
+        raise ValueError(f"length must be at least {GRAM + 24}, got {length}")
     checkpoint_root(df.sparkSession)
+    df = df.drop(output)
     pair = pa.struct([("gram", pa.int64()), ("context", pa.int64())])
 
     @F.arrow_udf("array<struct<gram long, context long>>")
@@ -151,14 +155,14 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
         for column in batches:
             parts = [pa.array([], pa.list_(pair))]
             for texts in slices(column):
-                owner, _, gram, _, _, context = anchors(texts)
+                owner, _, gram, _, _, context = anchors(texts, length)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))]).astype(np.int32)
                 values = pa.StructArray.from_arrays([pa.array(gram.view(np.int64)), pa.array(context.view(np.int64))], ["gram", "context"])
                 parts.append(pa.ListArray.from_arrays(ends, values))
             yield pa.concat_arrays([p.cast(pa.list_(pair)) for p in parts])
 
-    texts = df.select(F.coalesce(F.col(text), F.lit("")).alias("text")).select("text", F.xxhash64("text").alias("text_hash"))
-    found = texts.where(F.octet_length("text") >= LENGTH).select("text_hash", anchored("text").alias("anchors")).checkpoint()
+    texts = df.select(F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.octet_length("text") >= length).select("text", F.xxhash64("text").alias("text_hash"))
+    found = texts.select("text_hash", anchored("text").alias("anchors")).checkpoint()
     places = found.select("text_hash", F.inline("anchors"))
     contexts = places.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("text_hash"))
     grams = contexts.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("different")).where("total > 1")
@@ -170,7 +174,7 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
             for part in slices(rows["text"]):
                 wanted = rows["wanted"].slice(at, len(part))
                 at += len(part)
-                owner, place, gram, before, after, context = anchors(part)
+                owner, place, gram, before, after, context = anchors(part, length)
                 data, starts = text_bytes(part)
                 chosen = {(k, c): n for k, row in enumerate(wanted.to_pylist()) for c, n in ((x["context"], x["n"]) for x in row)}
                 out = []
@@ -183,8 +187,10 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
 
     def pieces(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy("text_hash").agg(F.collect_list(F.struct("context", "n")).alias("wanted"))
+        # few texts stand for the contexts of all others, so most need not be moved
+        standing = texts.where(may_be_among(chosen, "text_hash")("text_hash"))
         return (
-            texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("text", "wanted")
+            standing.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("text", "wanted")
             .mapInArrow(cut_out, "gram long, context long, many boolean, left binary, right binary")
         )
 
@@ -192,8 +198,8 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
     bins = sorted_out.count() // batch + 1
 
     def compare(table: pa.Table) -> pa.Table:
-        windows = repeated_windows(table["left"].to_pylist(), table["right"].to_pylist(), table["many"].to_numpy())
-        return pa.table({"context": table["context"], "covers": pa.array(covers(windows), pa.list_(pa.int32()))})
+        windows = repeated_windows(table["left"].to_pylist(), table["right"].to_pylist(), table["many"].to_numpy(), length)
+        return pa.table({"context": table["context"], "covers": pa.array(covers(windows, length), pa.list_(pa.int32()))})
 
     covered = (
         pieces(sorted_out).withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(bins))).groupBy("bin")
@@ -201,12 +207,12 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
     )
     counted = repeated.where(F.col("different") > max(batch, 1))
     if not counted.isEmpty():
-        covered = covered.union(_covers_by_counts(pieces(counted).checkpoint()))
+        covered = covered.union(_covers_by_counts(pieces(counted).checkpoint(), length))
     # without another context to compare with, a repeated one is repeated as a whole: null stands for all its bytes
     covered = covered.union(repeated.where("different = 1").select("context", F.lit(None).cast("array<int>")))
     by_text = (
         places.select("text_hash", "context").distinct().join(covered, "context")
-        .groupBy("text_hash").agg(F.collect_list(F.struct("context", "covers")).alias("_covered"))
+        .groupBy("text_hash").agg(F.collect_list(F.struct("context", "covers")).alias("covered")).checkpoint()
     )
 
     @F.arrow_udf("struct<n_bytes long, n_removed long, n_spans long, kept binary>")
@@ -219,7 +225,7 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
                 at += len(part)
                 steps = np.zeros(len(data) + 1, np.int32)
                 if known:
-                    owner, place, _, before, after, context = anchors(part)
+                    owner, place, _, before, after, context = anchors(part, length)
                     for k, p, b, a, c in zip(owner.tolist(), place.tolist(), before.tolist(), after.tolist(), context.view(np.int64).tolist(), strict=True):
                         spans = known.get((k, c), ())
                         for x, y in [(-b, a)] if spans is None else zip(*[iter(spans)] * 2, strict=True):
@@ -235,11 +241,15 @@ def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats",
             arrays = [pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.StructArray.from_arrays(arrays, ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    content = F.coalesce(F.col(text), F.lit(""))
-    return (
-        df.withColumn("_text_hash", F.xxhash64(content)).join(by_text.withColumnRenamed("text_hash", "_text_hash"), "_text_hash", "left")
-        .withColumn(output, remove(content, "_covered")).drop("_text_hash", "_covered")
+    plain = df.toDF(*[f"c{k}" for k in range(len(df.columns))])
+    own = F.coalesce(F.col(f"c{df.columns.index(text)}"), F.lit(""))
+    may_have = may_be_among(by_text, "text_hash")(F.xxhash64(own))
+    whole = (
+        plain.where(~may_have)
+        .withColumn("repeats", F.struct(F.octet_length(own).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), own.cast("binary").alias("kept")))
     )
+    cut = plain.where(may_have).withColumn("text_hash", F.xxhash64(own)).join(by_text, "text_hash", "left").withColumn("repeats", remove(own, "covered")).drop("text_hash", "covered")
+    return whole.union(cut).toDF(*df.columns, output)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,9 +98,9 @@ def test_repeated_strings_equal_brute_force(odd, nothing):
 def test_a_passage_in_many_surroundings_is_not_compared_in_one_task(spark, odd, monkeypatch):
     compare = repeats.repeated_windows
 
-    def bounded(left, right, many):
+    def bounded(left, right, many, length):
         assert len(left) <= 20
-        return compare(left, right, many)
+        return compare(left, right, many, length)
 
     monkeypatch.setattr(repeats, "repeated_windows", bounded)
     passage = prose(30, 200)[:600]
