@@ -113,7 +113,10 @@ def covers(windows: np.ndarray, length: int = LENGTH) -> list[list[int]]:
 
 
 def _covers_by_counts(pieces: DataFrame, length: int) -> DataFrame:
-    """``context`` and ``covers`` of contexts with a repeated window, whatever the number of contexts with one anchor hash."""
+    """``context`` and ``covers`` of contexts with a repeated window, whatever the number of contexts with one anchor hash.
+
+    All windows of a context hold its anchor, so together they cover one span: from the first repeated one to the last.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -123,16 +126,22 @@ def _covers_by_counts(pieces: DataFrame, length: int) -> DataFrame:
                 columns = [part["context"].take(pa.array(owner)), part["many"].take(pa.array(owner)), pa.array(before, pa.int32()), pa.array(window.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["context", "many", "before", "window"])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            windows = np.zeros((len(rows), length - GRAM + 1), bool)
-            windows[np.repeat(np.arange(len(rows)), rows["before"].value_lengths().to_numpy()), rows["before"].flatten().to_numpy()] = True
-            yield pa.RecordBatch.from_arrays([rows["context"], pa.array(covers(windows, length), pa.list_(pa.int32()))], ["context", "covers"])
-
     windows = pieces.mapInArrow(cut, "context long, many boolean, before int, window long")
-    several = windows.groupBy("window").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n")).where("n > 1").select("window")
-    found = windows.join(several, "window").groupBy("context").agg(F.collect_list("before").alias("before"))
-    return found.mapInArrow(merge, "context long, covers array<int>")
+    several = windows.groupBy("window").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n")).where("n > 1").select("window").checkpoint()
+    ends = [F.min("before").alias("low"), F.max("before").alias("high")]
+    # the outermost windows that may be repeated, each context's own task finds them; nearly always they are
+    at = F.struct("before", "window")
+    likely = windows.where(may_be_among(several, "window")("window"))
+    outer = likely.groupBy("context").agg(F.min(at).alias("first"), F.max(at).alias("last")).checkpoint()
+    sure = (
+        outer.join(several, F.col("first.window") == F.col("window"), "left_semi").join(several, F.col("last.window") == F.col("window"), "left_semi")
+        .select("context", F.col("first.before").alias("low"), F.col("last.before").alias("high")).checkpoint()
+    )
+    unsure = outer.select("context").join(sure, "context", "left_anti").checkpoint()
+    if not unsure.isEmpty():
+        rest = likely.where(may_be_among(unsure, "context")("context")).join(unsure, "context", "left_semi")
+        sure = sure.union(rest.join(several, "window").groupBy("context").agg(*ends))
+    return sure.select("context", F.array(-F.col("high"), F.lit(length) - F.col("low")).alias("covers"))
 
 
 def without_repeats(df: DataFrame, text: str = "text", output: str = "repeats", length: int = LENGTH, batch: int = 20_000) -> DataFrame:
