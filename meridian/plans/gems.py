@@ -19,6 +19,7 @@ from meridian.operators.quantiles import approx_quantiles, exact_quantiles, iqr_
 from meridian.operators.relational import materialize_small
 from meridian.plans import reference_sql as _ref
 from meridian.operators.split import bucketize, equal_width_edges, stratified_split
+from meridian.sources.files import csv_scan
 from meridian.sources.tables import read_table
 
 GEMS = "gem_listings"
@@ -30,8 +31,14 @@ SCALED = ["carat", "depth", "table_pct", "volume"]
 REGRESSION_METRICS = ["rmse", "mse", "r2", "mae", "explained_variance"]
 
 
+GEM_SCHEMA = ("gem_id bigint, carat double, cut string, color string, clarity string, depth double, table_pct double, "
+              "price int, x double, y double, z double")
+
+
 def read_gems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gem price list of a data folder."""
+    """The gem price list of a data folder, or of CSV files (``*.csv``) with a header line."""
+    if data_dir.endswith(".csv"):
+        return csv_scan(spark, data_dir, GEM_SCHEMA, null_value="")
     return read_table(spark, data_dir, GEMS)
 
 

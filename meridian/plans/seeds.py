@@ -21,7 +21,7 @@ from meridian.operators.relational import materialize_small, rename_columns
 from meridian.operators.split import stratified_split
 from meridian.plans import reference_sql as _ref
 from meridian.sources.tables import read_table
-from meridian.sources.workbook import workbook_scan
+from meridian.sources.workbook import decode_workbooks, workbook_scan
 
 SEEDS = "seed_samples"
 MEASUREMENTS = [
@@ -131,6 +131,15 @@ def ingest_seed_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET)
     return rename_columns(table, {"Sample ID": "sample_id", **SHEET_NAMES})
 
 
+def seed_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeds of all workbooks stored in the table ``seed_workbooks``, one row each, with analysis names.
+
+    Columns are found by their header, wherever they stand; an empty cell is null in its own column.
+    """
+    types = {h: (StringType() if h == "Class" else DoubleType()) for h in SHEET_NAMES}
+    return rename_columns(decode_workbooks(read_table(spark, data_dir, "seed_workbooks", ["content"]), SHEET, types), SHEET_NAMES)
+
+
 def seed_column_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed sheet with its analysis column names."""
     return rename_columns(read_seeds(spark, data_dir), ANALYSIS_NAMES)

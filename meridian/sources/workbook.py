@@ -83,14 +83,14 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[list]:
                 el.clear()
 
 
-def workbook_scan(
-    spark: SparkSession,
-    path: str,
-    sheet: str,
-    columns: Mapping[str, DataType],
-    batch_rows: int = 10000,
-) -> DataFrame:
-    """One typed table from the named sheet of every ``.xlsx`` file under ``path``.
+def workbook_scan(spark: SparkSession, path: str, sheet: str, columns: Mapping[str, DataType], batch_rows: int = 10000) -> DataFrame:
+    """One typed table from the named sheet of every ``.xlsx`` file under ``path`` (see ``decode_workbooks``)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return decode_workbooks(files, sheet, columns, batch_rows=batch_rows)
+
+
+def decode_workbooks(files: DataFrame, sheet: str, columns: Mapping[str, DataType], content: str = "content", batch_rows: int = 10000) -> DataFrame:
+    """One typed table from the named sheet of every workbook; ``content`` holds the bytes of one workbook per row.
 
     ``columns`` maps header names (first row of the sheet) to Spark types; columns missing from a
     workbook are null, extra columns are ignored.
@@ -100,8 +100,8 @@ def workbook_scan(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for content in pdf["content"]:
-                rows = sheet_rows(bytes(content), sheet)
+            for workbook in pdf["content"]:
+                rows = sheet_rows(bytes(workbook), sheet)
                 header = next(rows, None)
                 if header is None:
                     continue
@@ -117,6 +117,5 @@ def workbook_scan(
 
     # Ship this module's decoding code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
-    raw = files.mapInPandas(decode, text_schema)
+    raw = files.select(F.col(content).alias("content")).where("content is not null").mapInPandas(decode, text_schema)
     return raw.select(*[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in columns.items()])
