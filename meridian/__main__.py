@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from meridian.plans import logs, movies, sales, text
+from meridian.plans import ingest, logs, movies, sales, text, visits
 from meridian.session import build_session
 
 
@@ -44,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     th.add_argument("output")
     th.add_argument("--k", type=int, default=5)
 
+    vi = sub.add_parser("visits", help="hits of every client address grouped into visits")
+    vi.add_argument("input", nargs="+")
+    vi.add_argument("output")
+
+    si = sub.add_parser("sales-ingest", help="purchases of a CSV export by month, unreadable times in quarantine")
+    si.add_argument("export", help="CSV files with a header")
+    si.add_argument("output")
+
     sr = sub.add_parser("sales-report", help="revenue by location, monthly spending, top 10 customers as CSV")
     sr.add_argument("sales", help="a data folder, or a CSV file with a header")
     sr.add_argument("output")
@@ -83,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
         logs.run_top_ips_in_period(spark, args.input, args.output, args.period, args.k)
     elif args.job == "top-ips-per-hour":
         logs.run_top_ips_per_hour(spark, args.input, args.output, args.k)
+    elif args.job == "visits":
+        visits.run_access_log_sessions(spark, args.input, args.output)
+    elif args.job == "sales-ingest":
+        ingest.ingest_sales(spark, args.export, args.output)
     elif args.job == "sales-report":
         sales.run_sales_report_export(spark, args.sales, args.output)
     elif args.job == "six-hour-export":

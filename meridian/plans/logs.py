@@ -17,12 +17,12 @@ from meridian.sources.files import keyed_text_sink, text_scan
 from meridian.sources.tables import read_lines
 
 ACCESS_LOG = "access_log"
-_PERIOD = re.compile(r"^(\d+)-(\d+)$")
+_PERIOD = re.compile(r"(\d+)-(\d+)")
 
 
 def parse_period(period: str) -> tuple[int, int]:
     """``'a-b'`` -> ``(a, b)``; anything else is rejected before any work starts."""
-    m = _PERIOD.match(period or "")
+    m = _PERIOD.fullmatch(period or "")
     if not m:
         raise ValueError(f"period must be two integers joined by '-', got {period!r}")
     return int(m.group(1)), int(m.group(2))
