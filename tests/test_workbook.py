@@ -4,6 +4,7 @@ import zipfile
 
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
+from meridian.plans.seeds import SHEET_NAMES, seed_workbook_table
 from meridian.sources.workbook import sheet_rows, workbook_scan
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -53,3 +54,16 @@ def test_folder_of_workbooks_becomes_one_typed_table(spark, scratch):
                         "Missing": StringType()})
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(1, 2.5, None, "big", None), (7, None, None, None, None)]
+
+
+def test_seed_workbooks_of_a_table(spark, scratch):
+    inline = lambda ref, text: f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    notes = f'<row r="1">{inline("A1", "Total Area")}</row><row r="2"><c r="A2"><v>9</v></c></row>'
+    first = f'<row r="1">{inline("A1", "Class")}{inline("B1", "Total Area")}{inline("C1", "Shape Roundness")}</row>'
+    write_workbook(f"{scratch}/a.xlsx", {"Notes": notes, "Seeds": first + f'<row r="2">{inline("A2", " High ")}<c r="C2"><v>0.123456789</v></c></row>' * 2}, [])
+    with open(f"{scratch}/a.xlsx", "rb") as f:
+        rows = [(1, "a.xlsx", bytearray(f.read()))]
+    spark.createDataFrame(rows, "workbook_id long, file_name string, content binary").write.parquet(f"{scratch}/seed_workbooks.parquet")
+    got = seed_workbook_table(spark, scratch)
+    assert got.columns == list(SHEET_NAMES.values())
+    assert [tuple(row) for row in got.collect()] == [(*[None] * 11, 0.123456789, " High ")] * 2
