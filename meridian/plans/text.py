@@ -1,6 +1,7 @@
 """Text jobs over a corpus stored one line per row: word counts, top words, grep and sort.
 
-Words are whitespace-separated tokens, whitespace as defined in ``meridian.functions.text``.
+Words are whitespace-separated tokens, whitespace as defined in ``meridian.functions.text``.  Word pairs are neighbours
+within a line.
 """
 
 from __future__ import annotations
@@ -48,6 +49,26 @@ def top_words_of(lines: DataFrame, k: int = 5) -> DataFrame:
     return top_k(word_count_normalized_of(lines), [F.desc("count"), F.asc("word")], k)
 
 
+def word_associations_of(lines: DataFrame, least: int = 5) -> DataFrame:
+    """Pairs of neighbouring normalised words that occur at least ``least`` times and more often than by chance.
+
+    ``lift`` compares a pair's count with what its words' frequencies in first and second place suggest.  Pairs are counted
+    once; the words' totals come from these counts, so a frequent word is added up by many tasks.
+    """
+    words = lines.select(tokens(normalize_text(F.col("line"))).alias("words")).where(F.size("words") > 1)
+    after = F.transform("words", lambda word, k: F.struct(word.alias("first_word"), F.get("words", k + 1).alias("second_word")))
+    pairs = words.select(F.inline(after)).where("second_word is not null").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
+    firsts = pairs.groupBy("first_word").agg(F.sum("pair_count").alias("firsts"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("pair_count").alias("seconds"))
+    # products of two counts may exceed 64 bits
+    whole = lambda c: c.cast("decimal(19,0)")
+    seen = whole(F.col("pair_count")) * whole(pairs.agg(F.sum("pair_count")).scalar())
+    chance = whole(F.col("firsts")) * whole(F.col("seconds"))
+    found = pairs.where(F.col("pair_count") >= least).join(firsts, "first_word").join(seconds, "second_word")
+    lifted = found.select("first_word", "second_word", "pair_count", seen.alias("seen"), chance.alias("chance")).where("seen > chance")
+    return lifted.select("first_word", "second_word", "pair_count", (F.col("seen").cast("double") / F.col("chance").cast("double")).alias("lift"))
+
+
 def grep_of(lines: DataFrame, pattern: str = "Hadoop") -> DataFrame:
     """Stripped lines containing a match of a Java regular expression (unanchored, case-sensitive)."""
     stripped = lines.select(strip_text(F.col("line")).alias("line"))
@@ -77,6 +98,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_words_of(read_lines(spark, data_dir, CORPUS), k)
 
 
+def word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of the corpus that attract each other."""
+    return word_associations_of(read_lines(spark, data_dir, CORPUS))
+
+
 def grep_lines(spark: SparkSession, data_dir: str, pattern: str = "Hadoop") -> DataFrame:
     """Stripped corpus lines matching ``pattern``, duplicates kept."""
     return grep_of(read_lines(spark, data_dir, CORPUS), pattern)
@@ -90,11 +116,15 @@ def sort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs that also write their result
 # ``out`` names the folder to write, by default a fresh work folder.
 
-def _written_counts(counts: DataFrame, out: str) -> DataFrame:
+def _written_lines(counts: DataFrame, out: str) -> DataFrame:
     """Write ``word TAB count`` lines and read them back; words hold no white space, so nothing is lost."""
     keyed_text_sink(counts, out, "word", ["count"])
     fields = F.split("line", "\t")
-    return text_scan(counts.sparkSession, out).select(fields[0].alias("word"), fields[1].cast("long").alias("count"))
+    return text_scan(counts.sparkSession, out).select("line", fields[0].alias("word"), fields[1].cast("long").alias("count"))
+
+
+def _written_counts(counts: DataFrame, out: str) -> DataFrame:
+    return _written_lines(counts, out).drop("line")
 
 
 def export_word_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -107,6 +137,11 @@ def export_raw_word_counts(spark: SparkSession, data_dir: str, out: str | None =
     return _written_counts(word_count_raw(spark, data_dir), out or work_folder(spark, "raw-word-counts"))
 
 
+def word_count_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The written lines of the corpus's raw token counts, whole and split into word and count."""
+    return _written_lines(word_count_raw(spark, data_dir), out or work_folder(spark, "word-count-lines"))
+
+
 def export_matching_lines(spark: SparkSession, data_dir: str, pattern: str = "Hadoop", out: str | None = None) -> DataFrame:
     """Stripped corpus lines matching ``pattern``, written as text; the corpus is searched once."""
     checkpoint_root(spark)
@@ -166,6 +201,19 @@ WORD_COUNT_RAW_SQL = f"""
 SELECT word, COUNT(*) AS count FROM (
   SELECT unnest(regexp_extract_all(line, '[^{_WS_RE2}]+')) AS word FROM corpus_lines) GROUP BY word"""
 
+WORD_COUNT_EXPORT_SQL = f"""
+SELECT word || chr(9) || count AS line, word, count FROM ({WORD_COUNT_RAW_SQL})"""
+
+WORD_ASSOCIATIONS_SQL = f"""
+WITH w AS (SELECT regexp_extract_all(lower(regexp_replace(line, '[^A-Za-z{_WS_RE2}]', '', 'g')), '[^{_WS_RE2}]+') AS words FROM corpus_lines),
+k AS (SELECT words, unnest(range(1, len(words))) AS k FROM w),
+p AS (SELECT words[k] AS first_word, words[k + 1] AS second_word FROM k),
+c AS (SELECT first_word, second_word, count(*) AS pair_count FROM p GROUP BY ALL),
+f AS (SELECT first_word, count(*) AS firsts FROM p GROUP BY ALL), s AS (SELECT second_word, count(*) AS seconds FROM p GROUP BY ALL)
+SELECT first_word, second_word, pair_count, pair_count * n / (firsts * seconds) AS lift
+FROM c JOIN f USING (first_word) JOIN s USING (second_word), (SELECT count(*) AS n FROM p)
+WHERE pair_count >= 5 AND pair_count * n > firsts * seconds"""
+
 TOP_WORDS_SQL = f"""
 SELECT word, count FROM ({WORD_COUNT_NORMALIZED_SQL}) ORDER BY count DESC, word LIMIT 5"""
 
