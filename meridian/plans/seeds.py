@@ -20,8 +20,9 @@ from meridian.operators.quantiles import iqr_fences
 from meridian.operators.relational import materialize_small, rename_columns
 from meridian.operators.split import stratified_split
 from meridian.plans import reference_sql as _ref
+from meridian.session import checkpoint_root
 from meridian.sources.tables import read_table
-from meridian.sources.workbook import decode_workbooks, workbook_scan
+from meridian.sources.workbook import decode_workbooks, numbered_files, workbook_scan
 
 SEEDS = "seed_samples"
 MEASUREMENTS = [
@@ -68,6 +69,7 @@ SHEET_NAMES = {
     "Class": "Class",
 }
 SHEET = "Seeds"
+SHEET_TYPES = {h: (StringType() if h == "Class" else DoubleType()) for h in SHEET_NAMES}
 
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,29 @@ def classification_report_of(scored: DataFrame, model: str, split: str = "split"
     return metrics_long(wide, ["model", split], CLASSIFICATION_METRICS)
 
 
+def workbook_scores_of(workbooks: DataFrame, seed: int = 42) -> DataFrame:
+    """Train a quality classifier on the seeds of ``workbooks`` (``workbook_id``, ``content``) and score every seed.
+
+    Measurements are capped over all seeds; about 75% of each class, chosen by a hash of workbook and row, set the scaling
+    and the logistic regression.  A seed that lacks one of the model's measurements is neither trained on nor scored.
+    """
+    checkpoint_root(workbooks.sparkSession)
+    names = [ANALYSIS_NAMES[c] for c in MODEL_FEATURES]
+    key = ["workbook_id", "seed_number"]
+    # written once, so that the workbooks are not decoded again for every pass over the seeds
+    seeds = rename_columns(decode_workbooks(workbooks, SHEET, SHEET_TYPES, keep=["workbook_id"], number="seed_number"), SHEET_NAMES).select(*key, "Class", *names).checkpoint()
+    rows = stratified_split(cap_outliers(seeds, names), key, "Class", 0.75, seed).withColumn("label", features.binary_label("Class", POSITIVE_CLASS))
+    complete = rows.dropna(subset=names)
+    # rows in a fixed order, so that sums and thus the model don't depend on the order of workbooks
+    train = complete.where("split = 'train'").repartition(F.col("workbook_id")).sortWithinPartitions(*key)
+    scores = complete.select(*key, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction")).where("false")
+    if not train.isEmpty():
+        scaler = fit_standard(train, names)
+        model = logistic_classifier(scaler.transform(train), names, "label")
+        scores = score_classifier(model, scaler.transform(complete)).select(*key, "probability", "prediction")
+    return rows.select(*key, "Class", "split").join(scores, key, "left")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def ingest_seed_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET) -> DataFrame:
@@ -126,7 +151,7 @@ def ingest_seed_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET)
 
     The id column (``Sample ID``) is kept as ``sample_id`` when present.
     """
-    types = {"Sample ID": LongType(), **{h: (StringType() if h == "Class" else DoubleType()) for h in SHEET_NAMES}}
+    types = {"Sample ID": LongType(), **SHEET_TYPES}
     table = workbook_scan(spark, folder, sheet, types)
     return rename_columns(table, {"Sample ID": "sample_id", **SHEET_NAMES})
 
@@ -136,8 +161,17 @@ def seed_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns are found by their header, wherever they stand; an empty cell is null in its own column.
     """
-    types = {h: (StringType() if h == "Class" else DoubleType()) for h in SHEET_NAMES}
-    return rename_columns(decode_workbooks(read_table(spark, data_dir, "seed_workbooks", ["content"]), SHEET, types), SHEET_NAMES)
+    return rename_columns(decode_workbooks(read_table(spark, data_dir, "seed_workbooks", ["content"]), SHEET, SHEET_TYPES), SHEET_NAMES)
+
+
+def seed_workbook_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all seeds in the workbooks of the table ``seed_workbooks``, by a model trained on them."""
+    return workbook_scores_of(read_table(spark, data_dir, "seed_workbooks", ["workbook_id", "content"]))
+
+
+def classify_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a folder of ``.xlsx`` files, whose names end with the workbook's number."""
+    return workbook_scores_of(numbered_files(spark, folder))
 
 
 def seed_column_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -89,33 +89,47 @@ def workbook_scan(spark: SparkSession, path: str, sheet: str, columns: Mapping[s
     return decode_workbooks(files, sheet, columns, batch_rows=batch_rows)
 
 
-def decode_workbooks(files: DataFrame, sheet: str, columns: Mapping[str, DataType], content: str = "content", batch_rows: int = 10000) -> DataFrame:
+def numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """``workbook_id`` and ``content`` of every ``.xlsx`` file under ``path``.
+
+    The id is the number at the end of the file's name, or a hash of its path if there is none.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    number = F.regexp_extract("path", r"(\d+)\.xlsx$", 1).try_cast("bigint")
+    return files.select(F.coalesce(number, F.xxhash64("path")).alias("workbook_id"), "content")
+
+
+def decode_workbooks(files: DataFrame, sheet: str, columns: Mapping[str, DataType], content: str = "content", batch_rows: int = 10000,
+                     keep: Sequence[str] = (), number: str | None = None) -> DataFrame:
     """One typed table from the named sheet of every workbook; ``content`` holds the bytes of one workbook per row.
 
     ``columns`` maps header names (first row of the sheet) to Spark types; columns missing from a
-    workbook are null, extra columns are ignored.
+    workbook are null, extra columns are ignored.  Every row starts with the columns ``keep`` of its workbook and, if
+    ``number`` names it, with its place below the header, from 1.
     """
     names = list(columns)
-    text_schema = StructType([StructField(n, StringType()) for n in names])
+    lead = [files.schema[c] for c in keep] + ([StructField(number, IntegerType())] if number else [])
+    text_schema = StructType([*lead, *[StructField(n, StringType()) for n in names]])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for workbook in pdf["content"]:
+            for *kept, workbook in pdf.itertuples(index=False, name=None):
                 rows = sheet_rows(bytes(workbook), sheet)
                 header = next(rows, None)
                 if header is None:
                     continue
                 where = [header.index(n) if n in header else None for n in names]
                 out: list[list] = []
-                for r in rows:
-                    out.append([r[i] if i is not None and i < len(r) else None for i in where])
+                for k, r in enumerate(rows, 1):
+                    cells = [r[i] if i is not None and i < len(r) else None for i in where]
+                    out.append([*kept, *([k] if number else []), *cells])
                     if len(out) >= batch_rows:
-                        yield pd.DataFrame(out, columns=names, dtype=object)
+                        yield pd.DataFrame(out, columns=text_schema.names, dtype=object)
                         out = []
                 if out:
-                    yield pd.DataFrame(out, columns=names, dtype=object)
+                    yield pd.DataFrame(out, columns=text_schema.names, dtype=object)
 
     # Ship this module's decoding code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    raw = files.select(F.col(content).alias("content")).where("content is not null").mapInPandas(decode, text_schema)
-    return raw.select(*[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in columns.items()])
+    raw = files.select(*keep, F.col(content).alias("content")).where("content is not null").mapInPandas(decode, text_schema)
+    return raw.select(*[f.name for f in lead], *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in columns.items()])
