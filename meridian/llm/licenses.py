@@ -118,10 +118,11 @@ class Template:
 
 def places(normal: bytes, phrase: bytes) -> list[int]:
     """Word positions of ``phrase`` in words joined and enclosed by single spaces."""
-    found, at = [], normal.find(b" " + phrase + b" ")
+    found, place, counted, at = [], 0, 0, normal.find(b" " + phrase + b" ")
     while at >= 0:
-        found.append(normal.count(b" ", 0, at))
-        at = normal.find(b" " + phrase + b" ", at + 1)
+        place += normal.count(b" ", counted, at)
+        found.append(place)
+        counted, at = at, normal.find(b" " + phrase + b" ", at + 1)
     return found
 
 
