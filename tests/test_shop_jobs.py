@@ -115,3 +115,37 @@ def test_the_saved_model_scores_alike(spark, sf_small, scratch):
     good, bad = (scored.probability[scored.label == k].to_numpy() for k in (1, 0))
     auc = np.mean((good[:, None] > bad) + 0.5 * (good[:, None] == bad))
     assert chosen[0].test_roc_auc >= 0.85 and abs(auc - chosen[0].test_roc_auc) < 1e-9
+
+
+def test_similar_movies_of_a_keen_user_are_compared_in_blocks(spark):
+    r = random.Random(6)
+    movies = [f"{m},Title {m},Drama,en,90" for m in range(40)]
+    ratings = [f"keen,{m},5,2024-01-01,a,phone,Europe" for m in range(45)] + [f"u{u},{m},{r.choice([3, 4, 5])},2024-01-01,a,phone,Europe" for u in range(30) for m in r.sample(range(45), 15)]
+    ratings += [*ratings[:20], "u1,0,bad,2024-01-01,a,phone,Europe"]
+    table = lambda lines: spark.createDataFrame([(line,) for line in lines], "line string")
+    likes = {}
+    for user, movie, stars, *_ in (line.split(",") for line in ratings):
+        if stars in "45" and int(movie) < 40:
+            likes.setdefault(movie, set()).add(user)
+    wanted = set()
+    for a in likes:
+        near = [(-len(likes[a] & likes[b]) / len(likes[a] | likes[b]), b) for b in likes if a != b and len(likes[a] & likes[b]) >= 5]
+        wanted |= {(a, rank, b) for rank, (_, b) in enumerate(sorted(near)[:10], 1)}
+    for block in (1000, 7):
+        got = tastes.similar_movies_of(table(movies), table(ratings), block=block).collect()
+        assert {(row.movie_id, row.rank, row.similar_movie_id) for row in got} == wanted and len(got) == len(wanted) > 100
+
+
+def test_funnel_follows_the_order_of_pages_across_midnight(spark):
+    day = 86400 - 23 * 3600  # seconds from the start time to midnight
+    steps = {
+        "10.0.0.1": [(0, "/products/1"), (5, "/cart"), (5, "/checkout")],
+        "10.0.0.2": [(0, "/cart"), (5, "/products/1"), (9, "/checkout")],
+        "10.0.0.3": [(day - 60, "/products/1?x=/cart"), (day + 60, "/cart"), (day + 90, "/checkout?y")],
+        "10.0.0.4": [(0, "/products/1"), (1801, "/cart"), (1802, "/checkout")],
+        "10.0.0.5": [(day - 9, "/checkout"), (day + 9, "/cart"), (day + 10, "/products/"), (day + 11, "/cart")],
+        "10.0.0.6": [(day + 5, "/"), (day + 6, "/products")],
+    }
+    lines = [log_line(ip, *hit) for ip, hits in steps.items() for hit in reversed(hits)] * 2
+    got = visits.checkout_funnel_of(spark.createDataFrame([(line,) for line in lines], "line string")).orderBy("day").collect()
+    assert [tuple(row)[1:] for row in got] == [(6, 5, 3, 2), (1, 0, 0, 0)] and str(got[0].day) == "2024-03-01"
