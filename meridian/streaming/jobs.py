@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meridian.functions.numeric import money_sum
 from meridian.functions.time import with_sales_time_parts
 from meridian.operators.aggregate import top_k_per_group
-from meridian.operators.joins import dedupe_greatest
+from meridian.operators.joins import dedupe_greatest, salted_join
 from meridian.plans import logs, movies, sales, text
 from meridian.session import table_path, work_folder
 from meridian.sources import records
@@ -74,9 +74,11 @@ def catalogue_of(movie_lines: DataFrame) -> DataFrame:
 
 
 def enriched_ratings(rating_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Stream-static join: each streamed rating record with its movie's catalogue fields."""
-    ratings = records.rating_records(rating_lines)
-    return ratings.join(catalogue, "movie_id", "inner").select("movie_id", *movies.JOIN_VALUES)
+    """Stream-static join: each streamed rating record with its movie's catalogue fields.
+
+    Micro-batches are planned without adaptive execution, so only the salt keeps a busy movie's ratings out of one task.
+    """
+    return salted_join(catalogue, records.rating_records(rating_lines), "movie_id", movies.MOVIE_VALUES, movies.RATING_VALUES)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -83,6 +83,19 @@ def test_movie_join_stream_appends_each_rating_once_across_restarts(spark, sf_od
     assert_same_rows(spark.read.parquet(result).collect(), movies.movie_rating_join(spark, sf_odd).collect())
 
 
+def test_a_busy_movie_is_enriched_by_several_tasks(spark):
+    # made-up ratings of a single movie
+    ratings = spark.range(4000).selectExpr("concat('u', id, ',7,4.0,2024-01-01,25-34,Phone,Asia') as line")
+    catalogue = jobs.catalogue_of(spark.createDataFrame([("7,Title,Drama,en,90",)], "line string")).hint("merge")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in micro-batches
+    try:
+        sizes = [r["count"] for r in jobs.enriched_ratings(ratings, catalogue).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_top_ips_stream_matches_batch(spark, sf_odd):
     from meridian.plans import logs
 
