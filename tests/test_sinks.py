@@ -166,3 +166,13 @@ def test_exported_movie_ratings(spark, sf_odd, scratch):
     ordered = movies.export_sorted_movie_ratings(spark, sf_odd, out=f"{scratch}/sorted").collect()
     assert [(r.movie_id, r.position) for r in ordered] == sorted((r.movie_id, r.position) for r in ordered)
     assert read(f"{scratch}/sorted") == [(r.movie_id, fields(r)) for r in ordered]
+
+
+def test_sorted_ratings_are_written_without_another_shuffle(spark):
+    # made-up titles and ratings
+    catalogue = spark.createDataFrame([("1,One,Drama,en,90",), ("2,Two,Drama,en,95",)], "line string")
+    ratings = spark.range(50).selectExpr("concat('u', id, ',', 1 + id % 2, ',', id % 5, '.0,2024-01-01,25-34,Phone,Asia') as line")
+    ordered = movies.sorted_movie_ratings_of(catalogue, ratings)
+    assert "Exchange" not in ordered._jdf.queryExecution().executedPlan().toString()
+    rows = movies.numbered_ratings(ordered).drop("position").collect()
+    assert rows == ordered.select(*rows[0].__fields__).collect() and len(rows) == 50
