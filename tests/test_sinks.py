@@ -133,6 +133,36 @@ def test_folder_per_key_spreads_a_hot_key_over_several_files(spark, scratch):
     assert back.count() == 3000 and back.where("region = 'hot'").count() == 1000
 
 
+def test_busy_region_is_written_by_several_tasks_into_one_sorted_partition(spark, scratch):
+    # made-up films and ratings; one region holds a third of them, and every tenth rating comes twice
+    regions = ["Europe", "Asia", "", "Africa", "Europe", "Oceania"]
+    ratings = [f"{k * 7919 % 3001},{k % 4},{k % 5}.0,2024-01-01,25-34,TV,{regions[k % 6]}" for k in range(3000)]
+    ratings += ratings[::10]
+    for name, lines in (("movies", [f"{k},Film {k},Drama,en,90" for k in range(4)]), ("ratings", ratings)):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    movies.run_ratings_by_region(spark, f"{scratch}/movies.csv", f"{scratch}/ratings.csv", f"{scratch}/out")
+    folders = glob.glob(f"{scratch}/out/part=*")
+    assert 1 < len(folders) <= 5
+    schema = ", ".join(f"{c} string" for c in ["partition_region", *movies.JOIN_VALUES])
+    found, home, files_of = [], {}, {}
+    for folder in folders:
+        rows = []
+        for file in sorted(glob.glob(f"{folder}/*.csv")):
+            part = [tuple(r) for r in csv_scan(spark, file, schema).select("partition_region", *movies.JOIN_VALUES).collect()]
+            for region in {r[0] for r in part}:
+                assert home.setdefault(region, folder) == folder
+                files_of[region] = files_of.get(region, 0) + 1
+            rows += part
+        assert rows == sorted(rows)
+        found += rows
+    assert files_of["Europe"] > 1
+    expected = []
+    for user, movie, rating, *rest in (line.split(",") for line in ratings):
+        expected.append((rest[-1], f"Film {movie}", "Drama", "en", "90", user, rating, *rest))
+    assert sorted(found) == sorted(expected)
+
+
 def lines_of(folder):
     """Lines of a text output, in the order of its part files."""
     out = []
