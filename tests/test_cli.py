@@ -1,5 +1,7 @@
 """The command line runs the file-based jobs and refuses malformed arguments before any work."""
 
+import glob
+
 import pytest
 
 from meridian.__main__ import main
@@ -50,5 +52,6 @@ def test_sorted_movie_join_from_text_files(spark, scratch):
     with open(f"{scratch}/r.csv", "w", encoding="utf-8") as f:
         f.write("8,51,3.5,2024-01-01,25-34,TV,Asia\n9,51,2.0,2024-01-02,25-34,TV,Asia\n")
     assert main(["movie-join", f"{scratch}/m.csv", f"{scratch}/r.csv", f"{scratch}/out", "--sorted"]) == 0
-    lines = [r.value for r in spark.read.text(f"{scratch}/out").collect()]
+    # the order holds over the files by name; Spark reads them in any order
+    lines = [line for part in sorted(glob.glob(f"{scratch}/out/part-*")) for line in open(part, encoding="utf-8")]
     assert [line.startswith('"51"\t["Paper Comet"') for line in lines] == [True, True] and '"2.0"' in lines[0]
