word_associations: read the corpus and count its word pairs once

Symptom: word_associations split every corpus line into words up to four times, so its CPU time was several times what counting needs.
Evidence: Two stages read all 353,500 lines each, as one use of the pair counts had a null filter that the others lacked; a size filter also ran the regular expressions twice per line.
Fix: Both null conditions stand before the counting, so that all uses share one shuffle; the size filter is gone, and neighbours are paired with arrays_zip instead of a lambda.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 285 s, shuffle 0.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5362 -> 747 s, shuffle 2.65 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 0.90 GB, longest task 138 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1032 -> 290 s, shuffle 0.62 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -55,9 +55,11 @@ def word_associations_of(lines: DataFrame, least: int = 5) -> DataFrame:
     ``lift`` compares a pair's count with what its words' frequencies in first and second place suggest.  Pairs are counted
     once; the words' totals come from these counts, so a frequent word is added up by many tasks.
     """
-    words = lines.select(tokens(normalize_text(F.col("line"))).alias("words")).where(F.size("words") > 1)
-    after = F.transform("words", lambda word, k: F.struct(word.alias("first_word"), F.get("words", k + 1).alias("second_word")))
-    pairs = words.select(F.inline(after)).where("second_word is not null").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
+    words = lines.select(tokens(normalize_text(F.col("line"))).alias("words"))
+    neighbours = F.arrays_zip(F.col("words").alias("first_word"), F.slice("words", 2, F.size("words")).alias("second_word"))
+    # both conditions stand here, or else the joins below add the one they miss to some uses of the counts and Spark counts again
+    pairs = (words.select(F.inline(neighbours)).where("first_word is not null and second_word is not null")
+             .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count")))
     firsts = pairs.groupBy("first_word").agg(F.sum("pair_count").alias("firsts"))
     seconds = pairs.groupBy("second_word").agg(F.sum("pair_count").alias("seconds"))
     # products of two counts may exceed 64 bits

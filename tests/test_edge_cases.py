@@ -257,3 +257,13 @@ def test_regression_metrics_keep_a_null_group(spark):
     # labels 1, 3 (mean 2), predictions 2, 3: squared errors 1, 0; (prediction - mean)^2 0, 1
     assert got[None].mse == 0.5 and got[None].explained_variance == 0.5 and got[None].r2 == 0.5
     assert got["s"].mse == 0.0 and got["s"].r2 == 1.0
+
+
+def test_word_pairs_are_counted_from_one_reading_of_the_lines(spark):
+    lines = ["Red gem, red 42 gem!"] * 5 + ["gem", "", None, " 7 ", "a a a a a a", "red\u2003apple"]
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(lines, 3).map(lambda line: (read.add(1), (line,))[1])
+    got = {tuple(row)[:3]: row.lift for row in text.word_associations_of(spark.createDataFrame(rows, "line string")).collect()}
+    # 21 pairs: red gem ten times, gem red five times, a a five times, red apple once
+    assert got == pytest.approx({("red", "gem", 10): 10 * 21 / (11 * 10), ("gem", "red", 5): 5 * 21 / (5 * 5), ("a", "a", 5): 5 * 21 / (5 * 5)})
+    assert read.value == len(lines)
