word_associations: match white space by its Unicode property

Symptom: Splitting lines into words took most of the CPU time of word_associations.
Evidence: The stage that reads 353,500 lines and counts their pairs took 10 of about 14 task seconds; its patterns list white space as eleven characters and ranges, which Java tries one by one for every character.
Fix: The patterns name the Unicode property White_Space and the four separators that it lacks. A test holds them against all characters that Python counts as white space.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 285 s, shuffle 0.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5362 -> 747 s, shuffle 2.65 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 0.90 GB, longest task 138 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1032 -> 290 s, shuffle 0.62 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The whitespace characters listed above, as the body of a Java regular-expression class.
-WHITESPACE_CHARS = r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# The whitespace characters listed above, as the body of a Java regular-expression class.  The Unicode property stands
+# for all of them but U+001C-U+001F; Java looks it up at once, but tries the members of a longer list one by one.
+WHITESPACE_CHARS = r"\x1C-\x1F\p{IsWhite_Space}"
 WHITESPACE = f"[{WHITESPACE_CHARS}]"
 # The same characters as a plain string, for trimming without a regular expression.
 WHITESPACE_STRING = "".join(

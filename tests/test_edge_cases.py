@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.functions.text import WHITESPACE, WHITESPACE_STRING
 from meridian.functions.time import with_sales_time_parts
 from meridian.operators import metrics, profile
 from meridian.operators.clean import cap_outliers, impute_median, replace_outliers
@@ -267,3 +268,9 @@ def test_word_pairs_are_counted_from_one_reading_of_the_lines(spark):
     # 21 pairs: red gem ten times, gem red five times, a a five times, red apple once
     assert got == pytest.approx({("red", "gem", 10): 10 * 21 / (11 * 10), ("gem", "red", 5): 5 * 21 / (5 * 5), ("a", "a", 5): 5 * 21 / (5 * 5)})
     assert read.value == len(lines)
+
+
+def test_whitespace_patterns_match_the_listed_characters_only(spark):
+    every = [(chr(c),) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    found = spark.createDataFrame(every, "sign string").where(F.col("sign").rlike(WHITESPACE)).collect()
+    assert sorted(row.sign for row in found) == sorted(WHITESPACE_STRING) == [sign for sign, in every if sign.isspace()]
