@@ -136,6 +136,17 @@ def test_similar_movies_of_a_keen_user_are_compared_in_blocks(spark):
         assert {(row.movie_id, row.rank, row.similar_movie_id) for row in got} == wanted and len(got) == len(wanted) > 100
 
 
+def test_repeated_ratings_are_left_out_without_a_shuffle_of_their_own(spark):
+    table = lambda lines: spark.createDataFrame([(line,) for line in lines], "line string")
+    # everyone likes movies a and b, some of them twice; only four like c, and the last user has no name
+    ratings = [f"{u},{m},5,2024-01-01,a,phone,Europe" for u in ["u1", "u2", "u3", "u4", ""] for m in ("a", "b", "a", "none")]
+    ratings += [f"u{u},c,4.0,2024-01-01,a,phone,Europe" for u in (1, 2, 3, 4, 4)] + ["u5,a,5,2024-01-01,a,phone,Europe", "", None, "u6,b"]
+    found = tastes.similar_movies_of(table(["a,A,Drama,en,90", "b,B,Drama,en,90", "b,A,Drama,en,90", "c,C,Drama,en,90", None]), table(ratings))
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "A", "b", "B", 5, 5 / 6), ("b", 1, "B", "a", "A", 5, 5 / 6)]
+    # users are told apart only until their likes are together: what follows shuffles lists of movies, no names
+    assert "user_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_funnel_follows_the_order_of_pages_across_midnight(spark):
     day = 86400 - 23 * 3600  # seconds from the start time to midnight
     steps = {
